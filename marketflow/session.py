@@ -16,6 +16,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    # A bar table holds one partition folder per trading day; listing a few
+    # thousand folders on the driver is cheaper than a listing job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
 
