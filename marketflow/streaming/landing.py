@@ -23,6 +23,7 @@ from ..functions.bars import utc_day
 from ..functions.text import decode_utf8
 from ..schemas import LANDING_HEADER
 
+EMPTY_FIELD = '""'
 CSV_LINE_OPTIONS = {
     "header": "true",
     "sep": "\u0001",
@@ -30,8 +31,10 @@ CSV_LINE_OPTIONS = {
     "escapeQuotes": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": "",
-    "nullValue": "",
+    # A message without a value is written as an empty quoted field; a
+    # bare empty line would be dropped by the CSV writer.
+    "emptyValue": EMPTY_FIELD,
+    "nullValue": EMPTY_FIELD,
 }
 
 
@@ -61,12 +64,13 @@ def stream_land_bars(source: DataFrame, root: str, checkpoint: str,
 
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
-    """Committed landing lines: ``ingest_day`` and ``line``.
+    """Committed landing lines: ``ingest_day`` and ``line``, headers dropped.
 
-    The CSV reader, with the options the files were written with, skips
-    each file's header line and returns the rest of each line whole.
+    Reading the folder goes through the sink's commit log, so files of an
+    unfinished micro-batch are never seen. A message without a value
+    reads back as NULL.
     """
-    reader = spark.read.schema(f"`{LANDING_HEADER}` STRING, ingest_day DATE")
-    for k, v in CSV_LINE_OPTIONS.items():
-        reader = reader.option(k, v)
-    return reader.csv(root).select("ingest_day", F.col(f"`{LANDING_HEADER}`").alias("line"))
+    lines = spark.read.text(root)
+    return (lines.where(F.col("value") != F.lit(LANDING_HEADER))
+            .select(F.col("ingest_day").cast("date"),
+                    F.when(F.col("value") != F.lit(EMPTY_FIELD), F.col("value")).alias("line")))
