@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from ..functions import bars as B
 from ..operators.keyed import latest_per_key, merge_keyed
@@ -62,9 +63,12 @@ def create_bar_table(spark: SparkSession, path: str, bars: DataFrame | None = No
         _write_days(seed, path)
 
 
+TABLE_SCHEMA = StructType(BAR_SCHEMA.fields + [StructField("trade_day", DateType())])
+
+
 def read_bar_table(spark: SparkSession, path: str) -> DataFrame:
     """The bar table with its ``trade_day`` partition column."""
-    return spark.read.parquet(path)
+    return spark.read.schema(TABLE_SCHEMA).parquet(path)
 
 
 def upsert_bars(spark: SparkSession, incoming: DataFrame, path: str) -> None:

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 def landing_lines(spark: SparkSession, root: str, path_glob: str | None = None) -> DataFrame:
     """``path, line_no, line`` for every line of every file under ``root``."""
-    reader = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
+    reader = spark.read.option("recursiveFileLookup", "true")
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
-    files = reader.text(root).select(F.col("_metadata.file_path").alias("path"),
+    files = reader.text(root, wholetext=True).select(F.col("_metadata.file_path").alias("path"),
                                      F.col("value").alias("text"))
     lines = F.split(F.regexp_replace(F.col("text"), r"\r?\n$", ""), r"\r?\n", -1)
     return files.select("path", F.posexplode(lines).alias("line_no", "line")).select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..schemas import BAR_COLUMNS
+from ..schemas import BAR_COLUMNS, BAR_SCHEMA
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -25,4 +25,4 @@ def bar_table(spark: SparkSession, path: str) -> DataFrame:
 
 def bar_table_scan(spark: SparkSession, path: str) -> DataFrame:
     """The seven bar columns of the table at ``path``, unchanged."""
-    return spark.read.parquet(path).select(*BAR_COLUMNS)
+    return spark.read.schema(BAR_SCHEMA).parquet(path).select(*BAR_COLUMNS)
