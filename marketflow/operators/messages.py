@@ -16,6 +16,10 @@ from ..functions import bars as B
 from ..functions import text as T
 from ..schemas import BAR_MESSAGE_FIELDS, BAR_PRICE_FIELDS, TICK_DOUBLE_FIELDS, TICK_FIELDS
 
+__all__ = ["TICK_FIELDS", "decode_messages", "split_tick_messages", "type_ticks",
+           "tick_documents", "tick_documents_untyped", "numeric_or_zero",
+           "encode_bar_messages", "parse_bar_lines", "encode_tick_messages"]
+
 COORDS = ["partition", "offset"]
 
 

@@ -66,7 +66,7 @@ def read_indexed_ticks(spark, docs_path: str) -> DataFrame:
 
 def stream_tail(source: DataFrame, parsed: bool = False, sink: str = "console",
                 path: str | None = None, checkpoint: str | None = None,
-                available_now: bool = False) -> StreamingQuery:
+                available_now: bool = False, query_name: str | None = None) -> StreamingQuery:
     """Show every tick message as it arrives, raw or split into ten text fields.
 
     ``sink="console"`` prints for a person watching the feed; a file format
@@ -77,6 +77,8 @@ def stream_tail(source: DataFrame, parsed: bool = False, sink: str = "console",
     writer = rows.writeStream.outputMode("append").format(sink)
     if sink == "console":
         writer = writer.option("truncate", "false")
+    if query_name:
+        writer = writer.queryName(query_name)
     if path:
         writer = writer.option("path", path)
     if checkpoint:
