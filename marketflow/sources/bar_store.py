@@ -32,16 +32,20 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def _write_days(bars: DataFrame, path: str) -> None:
-    """Write bars into their ``trade_day`` partitions, replacing only those days.
+def _day_rows(bars: DataFrame) -> DataFrame:
+    """Bars with ``trade_day``, grouped by day and sorted for Parquet statistics.
 
     The rebalance hint groups rows by day and lets adaptive execution split
     a day that holds far more rows than the others across several tasks.
     """
-    (bars.select(*BAR_COLUMNS, B.utc_day("trading_date").alias("trade_day"))
-     .hint("rebalance", "trade_day")
-     .sortWithinPartitions("trade_day", "symbol", F.col("trading_date").desc())
-     .write.mode("overwrite")
+    return (bars.select(*BAR_COLUMNS, B.utc_day("trading_date").alias("trade_day"))
+            .hint("rebalance", "trade_day")
+            .sortWithinPartitions("trade_day", "symbol", F.col("trading_date").desc()))
+
+
+def _write_days(bars: DataFrame, path: str) -> None:
+    """Write bars into their ``trade_day`` partitions, replacing only those days."""
+    (_day_rows(bars).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("trade_day")
      .parquet(path))
@@ -50,17 +54,16 @@ def _write_days(bars: DataFrame, path: str) -> None:
 def create_bar_table(spark: SparkSession, path: str, bars: DataFrame | None = None) -> None:
     """Create the bar table at ``path``, optionally seeded with ``bars``.
 
-    Seed rows with a NULL key are not stored; the seed must hold one row
-    per key.
+    Fails when a table already exists there. Seed rows with a NULL key are
+    not stored; the seed must hold one row per key.
     """
     seed = bars if bars is not None else spark.createDataFrame([], BAR_SCHEMA)
     seed = seed.select(*BAR_COLUMNS).where(
         F.col("symbol").isNotNull() & F.col("trading_date").isNotNull())
-    if bars is None:
-        (seed.withColumn("trade_day", B.utc_day("trading_date"))
-         .write.mode("overwrite").partitionBy("trade_day").parquet(path))
-    else:
-        _write_days(seed, path)
+    (_day_rows(seed).write.mode("errorifexists")
+     .option("partitionOverwriteMode", "static")
+     .partitionBy("trade_day")
+     .parquet(path))
 
 
 TABLE_SCHEMA = StructType(BAR_SCHEMA.fields + [StructField("trade_day", DateType())])
