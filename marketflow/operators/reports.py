@@ -228,3 +228,50 @@ def time_series_month(bars: DataFrame, ticker: str) -> DataFrame:
 
 def time_series_year(bars: DataFrame, ticker: str) -> DataFrame:
     return time_series_analysis(bars, ticker, "year")
+
+
+REPORT_COLUMNS = ["section", "rank", "symbol", "trading_date", "metric", "value"]
+
+
+def _section(df: DataFrame, section: str, metric: str | Column, value: str,
+             ranked_rows: bool = True) -> DataFrame:
+    m = F.lit(metric) if isinstance(metric, str) else metric
+    return df.select(F.lit(section).alias("section"),
+                     (F.col("rank") if ranked_rows else F.lit(None).cast("int")).alias("rank"),
+                     (F.col("symbol") if "symbol" in df.columns
+                      else F.lit(None).cast("string")).alias("symbol"),
+                     (F.col("trading_date") if "trading_date" in df.columns
+                      else F.lit(None).cast("timestamp")).alias("trading_date"),
+                     m.alias("metric"), F.col(value).cast("double").alias("value"))
+
+
+def market_day_report(bars: DataFrame, day: str | dt.date, n: int = 10,
+                      threshold: float = 2.0) -> DataFrame:
+    """The whole daily menu for one day as ``section, rank, symbol, trading_date, metric, value``.
+
+    Sections: gainers, losers, volume, transaction_value, most_stable,
+    extremes, breadth, average_change and unusual_volume. Each reads only
+    the day's row groups, except the unusual-volume baseline, which needs
+    each symbol's whole history.
+    """
+    boards = statistic(bars, day, n).withColumn(
+        "value", F.when(F.col("board") == "volume", F.col("volume")).otherwise(F.col("change")))
+    parts = [
+        boards.select(F.col("board").alias("section"), "rank", "symbol", "trading_date",
+                      F.when(F.col("board") == "volume", F.lit("volume"))
+                      .otherwise(F.lit("change")).alias("metric"),
+                      F.col("value").cast("double").alias("value")),
+        _section(top_transaction_value(bars, day, n), "transaction_value", "transaction_value",
+                 "transaction_value"),
+        _section(most_stable_stocks(bars, day, n), "most_stable", "price_range", "price_range"),
+        _section(daily_extremes(bars, day), "extremes", F.col("kind"), "price", False),
+        _section(price_change_summary(bars, day), "breadth", F.col("status"), "count", False),
+        _section(average_change(bars, day), "average_change", "avg_change", "avg_change", False),
+    ]
+    order = Window.orderBy(F.col("volume_ratio").desc(), *tie_break())
+    unusual = unusual_volume(bars, day, threshold).withColumn("rank", F.row_number().over(order))
+    parts.append(_section(unusual, "unusual_volume", "volume_ratio", "volume_ratio"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.select(*REPORT_COLUMNS)

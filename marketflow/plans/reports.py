@@ -108,6 +108,12 @@ def unusual_volume(spark: SparkSession, tables_dir: str, day=None,
     return R.unusual_volume(bars, _day(bars, day), threshold)
 
 
+def market_day_report(spark: SparkSession, tables_dir: str, day=None, n: int = 10,
+                      threshold: float = 2.0) -> DataFrame:
+    bars = load_bars(spark, tables_dir)
+    return R.market_day_report(bars, _day(bars, day), n, threshold)
+
+
 def filter_trading_day(spark: SparkSession, tables_dir: str, day=None) -> DataFrame:
     bars = load_bars(spark, tables_dir)
     return M.bar_columns(M.filter_trading_day(bars, _day(bars, day)))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import forecast as FC
 from ..operators import keyed as K
 from ..operators import landing as L
 from ..operators import messages as MSG
@@ -21,6 +22,7 @@ from ..session import new_run_dir
 from ..sources import bar_store as S
 from ..sources.landing import write_rejects
 from ..sources.tables import bar_table_scan, read_table, table_path
+from .reports import latest_day
 
 VALUE_ORDER = ["open", "high", "low", "close", "volume"]
 
@@ -142,3 +144,13 @@ def predicted_price_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     S.upsert_predictions(spark, read_table(spark, tables_dir, "price_predictions"), path)
     return spark.read.parquet(path).select(*PREDICTION_COLUMNS)
 
+
+
+def next_day_price_forecast(spark: SparkSession, tables_dir: str,
+                            half_life_days: float = 20.0) -> DataFrame:
+    """Forecast every symbol's next bar and hold it in the predicted-price table."""
+    bars = bar_table_scan(spark, table_path(tables_dir, "bar_store"))
+    forecasts = FC.next_day_forecast(bars, latest_day(bars), half_life_days)
+    path = f"{new_run_dir(spark, 'forecast')}/predicted_price"
+    S.upsert_predictions(spark, forecasts, path)
+    return spark.read.parquet(path).select(*PREDICTION_COLUMNS)

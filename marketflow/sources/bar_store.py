@@ -110,3 +110,20 @@ def upsert_predictions(spark: SparkSession, rows: DataFrame, path: str,
     shared_dir(spark)
     frozen = merged.checkpoint(eager=True)
     frozen.sortWithinPartitions("symbol").write.mode("overwrite").parquet(path)
+
+
+def create_tables(spark: SparkSession, root: str, database: str = "market") -> None:
+    """Register the bar table and the predicted-price table in the catalog.
+
+    Both are Parquet tables under ``root``: ``stock_data`` partitioned by
+    ``trade_day`` and ``predicted_price`` keyed by symbol. Existing tables
+    are left as they are.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"""CREATE TABLE IF NOT EXISTS {database}.stock_data (
+        symbol STRING, trading_date TIMESTAMP, high DOUBLE, low DOUBLE, open DOUBLE,
+        close DOUBLE, volume DOUBLE, trade_day DATE)
+        USING parquet PARTITIONED BY (trade_day) LOCATION '{root.rstrip("/")}/stock_data'""")
+    spark.sql(f"""CREATE TABLE IF NOT EXISTS {database}.predicted_price (
+        symbol STRING, high DOUBLE, low DOUBLE, open DOUBLE, close DOUBLE)
+        USING parquet LOCATION '{root.rstrip("/")}/predicted_price'""")

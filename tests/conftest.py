@@ -9,6 +9,10 @@ from marketflow.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import functions defined in test modules by name.
+    here = os.path.dirname(os.path.abspath(__file__))
+    paths = [os.path.dirname(here), here, os.environ.get("PYTHONPATH", "")]
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in paths if p)
     session = build_session("local[4]", "marketflow-tests", shuffle_partitions=4)
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -135,3 +135,12 @@ def test_load_jobs_keep_keys_unique(spark, sf001, job):
 
 def test_golden_rows_have_unique_keys():
     assert len({(s, d) for s, d, *_ in GOLDEN}) == len(GOLDEN)
+
+
+def test_create_tables_registers_both(spark):
+    root = tempfile.mkdtemp(prefix="catalog-")
+    S.create_tables(spark, root, database="market_test")
+    S.create_tables(spark, root, database="market_test")
+    names = {t.name for t in spark.catalog.listTables("market_test")}
+    assert {"stock_data", "predicted_price"} <= names
+    assert spark.table("market_test.stock_data").columns == [*BAR_COLUMNS, "trade_day"]
