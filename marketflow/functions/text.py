@@ -31,12 +31,29 @@ FALSE_WORDS = ["false", "f", "no", "n", "0"]
 
 
 
+# Characters a decimal or exponent number may contain, surrounding space included.
+NUMBER_CHARS = "0123456789.eE+- \t\r\n\x0b\x0c"
+WHOLE_CHARS = "0123456789+- \t\r\n\x0b\x0c"
+SPACE_CHARS = " \t\r\n\x0b\x0c"
+
+
+def _only(x: Column, chars: str) -> Column:
+    return F.translate(x, chars, "") == ""
+
+
 def is_number(c: str | Column) -> Column:
-    return col_of(c).rlike(NUMBER_PATTERN)
+    """Text of the NUMBER_PATTERN form.
+
+    Written as a character-set test plus Spark's cast, which together
+    accept exactly that form, because both are cheap and code-generated
+    while a regular expression per field is not.
+    """
+    x = col_of(c)
+    return _only(x, NUMBER_CHARS) & x.try_cast("double").isNotNull()
 
 
 def is_nan_text(c: str | Column) -> Column:
-    return col_of(c).rlike(NAN_PATTERN)
+    return F.lower(F.btrim(col_of(c), F.lit(SPACE_CHARS))) == "nan"
 
 
 def parse_double(c: str | Column) -> Column:
@@ -59,9 +76,9 @@ def parse_finite_or_zero(c: str | Column) -> Column:
 
 
 def parse_long(c: str | Column) -> Column:
-    """BIGINT of whole-number text; NULL for '100.0' and anything else."""
+    """BIGINT of whole-number text (WHOLE_PATTERN); NULL for '100.0' and anything else."""
     x = col_of(c)
-    return F.when(x.rlike(WHOLE_PATTERN), F.trim(x).try_cast("bigint"))
+    return F.when(_only(x, WHOLE_CHARS), x.try_cast("bigint"))
 
 
 def long_casts(c: str | Column) -> Column:

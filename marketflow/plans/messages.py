@@ -30,7 +30,7 @@ def type_ticks_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tick_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return MSG.tick_documents(type_ticks(spark, tables_dir))
+    return MSG.valid_tick_documents(_ticks(spark, tables_dir))
 
 
 def tick_documents_untyped(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -99,6 +99,6 @@ def tick_document_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid tick documents appended to a JSON-lines sink; returns the sink's documents."""
     run = new_run_dir(spark, "tick_documents")
     ticks = read_table(spark, tables_dir, "tick_messages")
-    docs = MSG.tick_documents(MSG.type_ticks(MSG.split_tick_messages(ticks)))
+    docs = MSG.valid_tick_documents(ticks)
     write_documents(docs, f"{run}/docs")
     return read_documents(spark, f"{run}/docs")

@@ -20,23 +20,18 @@ from ..schemas import TICK_FIELDS
 DOC_FIELDS = ["partition", "offset", *TICK_FIELDS]
 
 
-def typed_ticks(messages: DataFrame) -> DataFrame:
-    """Messages decoded, split and typed, with the raw ``line`` kept."""
-    lines = MSG.decode_messages(messages)
-    return MSG.type_ticks(MSG.split_tick_messages(lines, keep=["line"]), keep=["line"])
-
-
 def index_batch(batch: DataFrame, batch_id: int, docs_path: str, rejects_path: str) -> None:
-    """Write one micro-batch: valid ticks as JSON documents, the rest as rejects."""
-    typed = typed_ticks(batch).persist()
-    try:
-        docs = typed.where(F.col("is_valid")).select(
-            F.to_json(F.struct(*DOC_FIELDS), {"ignoreNullFields": "false"}).alias("value"))
-        docs.write.mode("overwrite").text(f"{docs_path}/batch_id={batch_id}")
-        rejects = typed.where(~F.col("is_valid")).select("partition", "offset", "line")
-        rejects.write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}")
-    finally:
-        typed.unpersist()
+    """Write one micro-batch: valid ticks as JSON documents, the rest as rejects.
+
+    Lines are routed by validity first, so only valid lines are typed.
+    """
+    lines = MSG.decode_messages(batch)
+    valid = MSG.tick_line_valid("line")
+    typed = MSG.type_ticks(MSG.split_tick_messages(lines.where(valid)))
+    docs = typed.select(F.to_json(F.struct(*DOC_FIELDS), {"ignoreNullFields": "false"})
+                        .alias("value"))
+    docs.write.mode("overwrite").text(f"{docs_path}/batch_id={batch_id}")
+    lines.where(~valid).write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}")
 
 
 def stream_index_ticks(source: DataFrame, docs_path: str, rejects_path: str,
