@@ -93,10 +93,11 @@ def _json_number(text: Column) -> Column:
     return T.parse_double(text)
 
 
-def flatten_daily_responses(responses: DataFrame) -> DataFrame:
+def flatten_daily_responses(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One typed bar row per element of every usable daily response.
 
     ``symbol`` is the request's; ``pos`` is the element's 0-based position.
+    Response columns named in ``keep`` are carried onto every element row.
     """
     el = _elements(responses)
     m = F.from_json(F.col("element"), "map<string,string>")
@@ -104,7 +105,8 @@ def flatten_daily_responses(responses: DataFrame) -> DataFrame:
     values = [_json_number(_lookup_ci(F.col("_m"), k)).alias(k)
               for k in ["open", "high", "low", "close", "volume"]]
     ts = T.parse_iso_timestamp(_lookup_ci(F.col("_m"), "tradingdate")).alias("trading_date")
-    return el.select("request_id", "symbol", F.col("pos").cast("int").alias("pos"), *values, ts)
+    return el.select("request_id", "symbol", F.col("pos").cast("int").alias("pos"), *values, ts,
+                     *(keep or []))
 
 
 def first_record_per_response(flattened: DataFrame) -> DataFrame:

@@ -82,8 +82,7 @@ def load_daily_responses(spark: SparkSession, responses: DataFrame, table: str,
                                                          "outcome")
     if rejects:
         write_rejects(bad, rejects)
-    flat = RESP.flatten_daily_responses(responses).join(
-        responses.select("request_id", "fetched_at"), "request_id")
+    flat = RESP.flatten_daily_responses(responses, keep=["fetched_at"])
     incoming = flat.where(F.col("trading_date").isNotNull())
     winners = K.latest_per_key(incoming, BAR_KEY,
                                ["fetched_at", "request_id", -F.col("pos")],
