@@ -2,9 +2,10 @@
 flattening of response bodies into bars and ticks.
 
 Bodies are parsed with Spark's JSON functions. Element keys of daily bars
-match in any case, so each element is read as a string map and looked up
-case-insensitively; that also keeps one malformed element from nulling
-its neighbours.
+match in any case, so each element is read as a map of VARIANT values and
+looked up case-insensitively, keeping each value's JSON type; intraday
+elements have exact keys and are read into a typed struct. Either way a
+malformed value is NULL without nulling its neighbours.
 """
 
 from __future__ import annotations
@@ -84,29 +85,39 @@ def _elements(responses: DataFrame) -> DataFrame:
 
 
 def _lookup_ci(m: Column, key: str) -> Column:
-    """Value of ``key`` in a string map, matching the key in any case."""
+    """Value of ``key`` in a map, matching the key in any case."""
     hits = F.filter(F.map_entries(m), lambda e: F.lower(e["key"]) == F.lit(key))
     return F.get(hits, 0)["value"]
 
 
-def _json_number(text: Column) -> Column:
-    return T.parse_double(text)
+NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+
+
+def _json_number(v: Column) -> Column:
+    """A JSON number as DOUBLE; strings, booleans, null and the rest are NULL."""
+    return F.when(F.schema_of_variant(v).rlike(NUMERIC_VARIANT),
+                  F.try_variant_get(v, "$", "double"))
+
+
+def _json_text(v: Column) -> Column:
+    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
 
 
 def flatten_daily_responses(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One typed bar row per element of every usable daily response.
 
     ``symbol`` is the request's; ``pos`` is the element's 0-based position.
-    Response columns named in ``keep`` are carried onto every element row.
+    Element keys match in any case; values keep their JSON type, so only
+    JSON numbers become prices. Response columns named in ``keep`` are
+    carried onto every element row.
     """
-    el = _elements(responses)
-    m = F.from_json(F.col("element"), "map<string,string>")
-    el = el.withColumn("_m", m)
+    el = _elements(responses).withColumn(
+        "_m", F.from_json(F.col("element"), "map<string,variant>"))
     values = [_json_number(_lookup_ci(F.col("_m"), k)).alias(k)
               for k in ["open", "high", "low", "close", "volume"]]
-    ts = T.parse_iso_timestamp(_lookup_ci(F.col("_m"), "tradingdate")).alias("trading_date")
-    return el.select("request_id", "symbol", F.col("pos").cast("int").alias("pos"), *values, ts,
-                     *(keep or []))
+    ts = T.parse_iso_timestamp(_json_text(_lookup_ci(F.col("_m"), "tradingdate")))
+    return el.select("request_id", "symbol", F.col("pos").cast("int").alias("pos"), *values,
+                     ts.alias("trading_date"), *(keep or []))
 
 
 def first_record_per_response(flattened: DataFrame) -> DataFrame:
@@ -114,30 +125,28 @@ def first_record_per_response(flattened: DataFrame) -> DataFrame:
     return flattened.where(F.col("pos") == 0)
 
 
-def _json_bool(text: Column) -> Column:
-    return F.when(text == "true", F.lit(True)).when(text == "false", F.lit(False))
+INTRADAY_ELEMENT = ("struct<p:double,v:bigint,cp:double,rcp:double,ba:double,sa:double,"
+                    "hl:boolean,pcp:double,t:string>")
 
 
 def flatten_intraday_responses(responses: DataFrame) -> DataFrame:
     """One typed tick row per element of every usable intraday response.
 
-    Keys match exactly: ``p`` is price, ``v`` volume, ``t`` time. ``hl`` is
-    the JSON boolean (else NULL) and ``hl_raw`` its JSON text.
+    Keys match exactly: ``p`` is price, ``v`` volume, ``t`` time. Values
+    are read with their JSON types, so a string price, a fractional volume
+    or a numeric ``hl`` is NULL without affecting the other fields;
+    ``hl_raw`` keeps the JSON text of ``hl``.
     """
-    el = _elements(responses).withColumn(
-        "_m", F.from_json(F.col("element"), "map<string,string>"))
-
-    def get(key: str) -> Column:
-        return F.try_element_at(F.col("_m"), F.lit(key))
-
-    doubles = {name: _json_number(get(name)).alias(name) for name in TICK_DOUBLE_FIELDS
-               if name != "price"}
+    el = _elements(responses).select(
+        "request_id", "symbol", "pos",
+        F.from_json(F.col("element"), INTRADAY_ELEMENT).alias("_e"),
+        F.from_json(F.col("element"), "struct<hl:string>")["hl"].alias("hl_raw"))
+    e = F.col("_e")
     return el.select(
         "request_id", "symbol", F.col("pos").cast("int").alias("pos"),
-        _json_number(get("p")).alias("price"), T.parse_long(get("v")).alias("volume"),
-        doubles["cp"], doubles["rcp"], doubles["ba"], doubles["sa"],
-        _json_bool(get("hl")).alias("hl"), get("hl").alias("hl_raw"),
-        doubles["pcp"], get("t").alias("time"))
+        e["p"].alias("price"), e["v"].alias("volume"), e["cp"].alias("cp"),
+        e["rcp"].alias("rcp"), e["ba"].alias("ba"), e["sa"].alias("sa"), e["hl"].alias("hl"),
+        "hl_raw", e["pcp"].alias("pcp"), e["t"].alias("time"))
 
 
 def response_outcome_summary(daily: DataFrame, intraday: DataFrame) -> DataFrame:

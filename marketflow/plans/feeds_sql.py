@@ -3,7 +3,7 @@
 Request builders default to the current UTC date, as the jobs do.
 """
 
-from .parsing_sql import iso_ts, num, outcome, whole
+from .parsing_sql import iso_ts, outcome
 
 SYMBOL_UNIVERSE_SQL = r"""SELECT DISTINCT symbol FROM (
   SELECT regexp_replace(line, '^\s+|\s+$', '', 'g') AS symbol FROM ticker_lines)
@@ -35,17 +35,31 @@ el AS (SELECT request_id, symbol, CAST(i AS INTEGER) AS pos,
               json_extract(body, '$.data[' || i || ']') AS e FROM idx)"""
 
 
-def _ci(key: str) -> str:
-    """Text of an element's value under ``key`` in any case."""
+NUMERIC_TYPES = "('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')"
+
+
+def _path_ci(key: str) -> str:
     found = f"list_filter(json_keys(e), lambda k: lower(k) = '{key}')[1]"
-    return (f"(CASE WHEN json_type(e) = 'OBJECT' THEN "
-            f"json_extract_string(e, '$.\"' || {found} || '\"') END)")
+    return f"'$.\"' || {found} || '\"'"
+
+
+def _num_ci(key: str) -> str:
+    """An element's JSON number under ``key`` in any case, as DOUBLE."""
+    p = _path_ci(key)
+    return (f"(CASE WHEN json_type(e) = 'OBJECT' AND json_type(e, {p}) IN {NUMERIC_TYPES} "
+            f"THEN CAST(json_extract_string(e, {p}) AS DOUBLE) END)")
+
+
+def _text_ci(key: str) -> str:
+    p = _path_ci(key)
+    return (f"(CASE WHEN json_type(e) = 'OBJECT' AND json_type(e, {p}) = 'VARCHAR' "
+            f"THEN json_extract_string(e, {p}) END)")
 
 
 FLATTEN_DAILY_RESPONSES_SQL = f"""WITH {_elements('daily_responses')}
-SELECT request_id, symbol, pos, {num(_ci('open'))} AS open, {num(_ci('high'))} AS high,
-  {num(_ci('low'))} AS low, {num(_ci('close'))} AS close, {num(_ci('volume'))} AS volume,
-  {iso_ts(_ci('tradingdate'))} AS trading_date
+SELECT request_id, symbol, pos, {_num_ci('open')} AS open, {_num_ci('high')} AS high,
+  {_num_ci('low')} AS low, {_num_ci('close')} AS close, {_num_ci('volume')} AS volume,
+  {iso_ts(_text_ci('tradingdate'))} AS trading_date
 FROM el"""
 
 FIRST_RECORD_PER_RESPONSE_SQL = f"SELECT * FROM ({FLATTEN_DAILY_RESPONSES_SQL}) WHERE pos = 0"
@@ -55,12 +69,19 @@ def _key(name: str) -> str:
     return f"(CASE WHEN json_type(e) = 'OBJECT' THEN json_extract_string(e, '$.\"{name}\"') END)"
 
 
+def _typed(name: str, types: str, cast: str) -> str:
+    path = f"'$.\"{name}\"'"
+    return (f"(CASE WHEN json_type(e) = 'OBJECT' AND json_type(e, {path}) IN {types} "
+            f"THEN TRY_CAST(json_extract_string(e, {path}) AS {cast}) END)")
+
+
 FLATTEN_INTRADAY_RESPONSES_SQL = f"""WITH {_elements('intraday_responses')}
-SELECT request_id, symbol, pos, {num(_key('p'))} AS price, {whole(_key('v'))} AS volume,
-  {num(_key('cp'))} AS cp, {num(_key('rcp'))} AS rcp, {num(_key('ba'))} AS ba,
-  {num(_key('sa'))} AS sa,
-  CASE WHEN {_key('hl')} = 'true' THEN true WHEN {_key('hl')} = 'false' THEN false END AS hl,
-  {_key('hl')} AS hl_raw, {num(_key('pcp'))} AS pcp, {_key('t')} AS time
+SELECT request_id, symbol, pos, {_typed('p', NUMERIC_TYPES, 'DOUBLE')} AS price,
+  {_typed('v', "('BIGINT', 'UBIGINT')", 'BIGINT')} AS volume,
+  {_typed('cp', NUMERIC_TYPES, 'DOUBLE')} AS cp, {_typed('rcp', NUMERIC_TYPES, 'DOUBLE')} AS rcp,
+  {_typed('ba', NUMERIC_TYPES, 'DOUBLE')} AS ba, {_typed('sa', NUMERIC_TYPES, 'DOUBLE')} AS sa,
+  {_typed('hl', "('BOOLEAN')", 'BOOLEAN')} AS hl,
+  {_key('hl')} AS hl_raw, {_typed('pcp', NUMERIC_TYPES, 'DOUBLE')} AS pcp, {_key('t')} AS time
 FROM el"""
 
 RESPONSE_OUTCOME_SUMMARY_SQL = f"""WITH r AS (

@@ -28,6 +28,8 @@ DAILY = [
     (13, "MMM", 200, '[{"data":[1]}]', "bad_json"),
     (14, "NNN", 200, '{"data":[5, {"open":"x","close":2.5,"tradingDate":"2025-01-07"}]}', "ok"),
     (15, "OOO", 200, '{"data":[{"open":1', "bad_json"),
+    (16, "PPP", 200, '{"data":[{"open":"100","Close":7,"volume":true,"TradingDate":"2025-01-08"}]}',
+     "ok"),
 ]
 
 
@@ -45,7 +47,10 @@ def test_triage_outcomes(daily):
 
 def test_flatten_daily(daily):
     rows = {(r["request_id"], r["pos"]): r for r in RESP.flatten_daily_responses(daily).collect()}
-    assert set(rows) == {(1, 0), (1, 1), (2, 0), (14, 0), (14, 1)}
+    assert set(rows) == {(1, 0), (1, 1), (2, 0), (14, 0), (14, 1), (16, 0)}
+    assert rows[(16, 0)]["open"] is None and rows[(16, 0)]["close"] == 7.0
+    assert rows[(16, 0)]["volume"] is None
+    assert rows[(16, 0)]["trading_date"] == dt.datetime(2025, 1, 8)
     assert rows[(1, 1)]["close"] == 110.0 and rows[(1, 1)]["volume"] == 10000.0
     assert rows[(2, 0)]["close"] == 55.0 and rows[(2, 0)]["symbol"] == "BBB"
     assert rows[(2, 0)]["trading_date"] == dt.datetime(2025, 1, 6)
@@ -54,7 +59,8 @@ def test_flatten_daily(daily):
     assert rows[(14, 1)]["trading_date"] == dt.datetime(2025, 1, 7)
     first = RESP.first_record_per_response(RESP.flatten_daily_responses(daily)).collect()
     assert {(r["request_id"], r["trading_date"]) for r in first} == {
-        (1, dt.datetime(2025, 1, 3)), (2, dt.datetime(2025, 1, 6)), (14, None)}
+        (1, dt.datetime(2025, 1, 3)), (2, dt.datetime(2025, 1, 6)), (14, None),
+        (16, dt.datetime(2025, 1, 8))}
 
 
 def test_flatten_intraday(spark):
@@ -62,7 +68,7 @@ def test_flatten_intraday(spark):
             '{"p":30900.0,"v":200,"cp":-0.96,"rcp":-0.96,"ba":30850.0,"sa":30950.0,"hl":true,'
             '"pcp":31200.0,"t":"13:32:04"},'
             '{"p":30900.0,"v":200.5,"cp":null,"hl":364.0,"t":"13:32:05"},'
-            '{"p":"x","v":100,"hl":null,"t":"13:32:06"}]}')
+            '{"p":"123","v":100,"hl":null,"t":"13:32:06"}]}')
     df = spark.createDataFrame([(1, "AAA", 200, 1, body)],
                                "request_id BIGINT, symbol STRING, status INT, attempts INT, body STRING")
     rows = {r["pos"]: r for r in RESP.flatten_intraday_responses(df).collect()}
