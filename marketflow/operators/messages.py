@@ -17,7 +17,7 @@ from ..functions import text as T
 from ..schemas import BAR_MESSAGE_FIELDS, BAR_PRICE_FIELDS, TICK_DOUBLE_FIELDS, TICK_FIELDS
 
 __all__ = ["TICK_FIELDS", "decode_messages", "split_tick_messages", "type_ticks",
-           "tick_documents", "valid_tick_documents", "tick_line_valid",
+           "tick_documents", "valid_tick_documents",
            "tick_documents_untyped", "numeric_or_zero",
            "encode_bar_messages", "parse_bar_lines", "encode_tick_messages"]
 
@@ -73,26 +73,6 @@ def type_ticks(fields: DataFrame, compat: bool = False,
     return fields.select(*_coords(fields), *cols, *(keep or []))
 
 
-# One tick line that type_ticks would mark valid: ten or more fields, with
-# price, cp, rcp, ba, sa and pcp numbers or 'nan', and volume a whole number.
-_NUM = r"\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*"
-_NUMF = rf"(?:{_NUM}|\s*[nN][aA][nN]\s*)"
-_WHOLE = r"\s*[+-]?\d+\s*"
-VALID_TICK_LINE = (rf"(?s)^[^,]*,{_NUMF},{_WHOLE},{_NUMF},{_NUMF},{_NUMF},{_NUMF},"
-                   rf"[^,]*,{_NUMF},[^,]*(,.*)?$")
-
-
-def tick_line_valid(line: str | Column = "line") -> Column:
-    """type_ticks' ``is_valid`` decided on the whole line in one pass.
-
-    One regular expression plus the volume's BIGINT range, instead of a
-    check per split field; used to route lines before they are typed.
-    """
-    x = F.col(line) if isinstance(line, str) else line
-    volume_fits = F.split_part(x, F.lit(","), F.lit(3)).try_cast("bigint").isNotNull()
-    return F.coalesce(x.rlike(VALID_TICK_LINE) & volume_fits, F.lit(False))
-
-
 def tick_struct() -> Column:
     return F.struct(*[F.col(name) for name in TICK_FIELDS])
 
@@ -108,14 +88,16 @@ def tick_documents(typed: DataFrame) -> DataFrame:
 
 
 def valid_tick_documents(messages: DataFrame) -> DataFrame:
-    """``tick_documents`` of raw messages, routing lines before typing them.
+    """``tick_documents`` of raw messages in one flatMap-style pass.
 
-    The same rows as typing every message and keeping the valid ones, but
-    the validity test runs once per line instead of once per field.
+    Each message yields a one-element array when valid and none otherwise,
+    and ``inline`` emits the elements. Unlike a filter, which Spark would
+    push below the typing projection and evaluate field by field a second
+    time, this shares one evaluation of the split and typed values.
     """
-    lines = decode_messages(messages).where(tick_line_valid("line"))
-    typed = type_ticks(split_tick_messages(lines))
-    return typed.select(*_coords(typed), tick_doc().alias("doc"))
+    typed = type_ticks(split_tick_messages(messages))
+    row = F.struct(*[F.col(c) for c in _coords(typed)], tick_doc().alias("doc"))
+    return typed.select(F.inline(F.when(F.col("is_valid"), F.array(row))))
 
 
 def tick_documents_untyped(fields: DataFrame) -> DataFrame:

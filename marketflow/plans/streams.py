@@ -71,10 +71,10 @@ def stream_tail_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_index_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The live tick job run over the whole topic; returns the indexed ticks."""
     run = new_run_dir(spark, "index_ticks")
-    query = TICKS.stream_index_ticks(tick_stream(spark, tables_dir), f"{run}/docs",
-                                     f"{run}/rejects", f"{run}/checkpoint", available_now=True)
+    query = TICKS.stream_index_ticks(tick_stream(spark, tables_dir), f"{run}/index",
+                                     f"{run}/checkpoint", available_now=True)
     _run_to_end(query)
-    return TICKS.read_indexed_ticks(spark, f"{run}/docs")
+    return TICKS.read_indexed_ticks(spark, f"{run}/index")
 
 
 def stream_land_bars(spark: SparkSession, tables_dir: str) -> DataFrame:

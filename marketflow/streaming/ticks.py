@@ -1,16 +1,16 @@
 """Tick stream jobs: index valid ticks as JSON documents, tail the topic.
 
-The index job is stateless and append-only. Each micro-batch is split and
-typed with the same expressions as the batch operators; valid ticks go to
-the document folder and invalid messages, with their raw line, to the
-rejects folder. Both are written under ``batch_id=<n>`` with overwrite, so
-a micro-batch replayed after a failure replaces its own output instead of
-adding to it, and with the checkpoint every message lands exactly once.
+The index job is stateless and append-only. Each micro-batch is read once
+and written once: valid ticks become JSON documents and invalid messages
+JSON rejects holding their raw line, both under ``batch_id=<n>/kind=...``.
+The batch folder is overwritten, so a micro-batch replayed after a failure
+replaces its own output instead of adding to it, and with the checkpoint
+every message lands exactly once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,24 +18,29 @@ from ..operators import messages as MSG
 from ..schemas import TICK_FIELDS
 
 DOC_FIELDS = ["partition", "offset", *TICK_FIELDS]
+DOCUMENT, REJECT = "document", "reject"
 
 
-def index_batch(batch: DataFrame, batch_id: int, docs_path: str, rejects_path: str) -> None:
-    """Write one micro-batch: valid ticks as JSON documents, the rest as rejects.
+def index_rows(messages: DataFrame) -> DataFrame:
+    """``kind`` and JSON ``value`` per message: the tick document or the reject."""
+    lines = MSG.decode_messages(messages)
+    typed = MSG.type_ticks(MSG.split_tick_messages(lines, keep=["line"]), keep=["line"])
+    json = {"ignoreNullFields": "false"}
+    doc = F.to_json(F.struct(*DOC_FIELDS), json)
+    reject = F.to_json(F.struct("partition", "offset", "line"), json)
+    valid = F.col("is_valid")
+    return typed.select(F.when(valid, F.lit(DOCUMENT)).otherwise(F.lit(REJECT)).alias("kind"),
+                        F.when(valid, doc).otherwise(reject).alias("value"))
 
-    Lines are routed by validity first, so only valid lines are typed.
-    """
-    lines = MSG.decode_messages(batch)
-    valid = MSG.tick_line_valid("line")
-    typed = MSG.type_ticks(MSG.split_tick_messages(lines.where(valid)))
-    docs = typed.select(F.to_json(F.struct(*DOC_FIELDS), {"ignoreNullFields": "false"})
-                        .alias("value"))
-    docs.write.mode("overwrite").text(f"{docs_path}/batch_id={batch_id}")
-    lines.where(~valid).write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}")
+
+def index_batch(batch: DataFrame, batch_id: int, output: str) -> None:
+    """Write one micro-batch under ``<output>/batch_id=<n>``, replacing any earlier try."""
+    (index_rows(batch).write.mode("overwrite").partitionBy("kind")
+     .text(f"{output}/batch_id={batch_id}"))
 
 
-def stream_index_ticks(source: DataFrame, docs_path: str, rejects_path: str,
-                       checkpoint: str, available_now: bool = False,
+def stream_index_ticks(source: DataFrame, output: str, checkpoint: str,
+                       available_now: bool = False,
                        processing_time: str | None = None) -> StreamingQuery:
     """Start the live tick job over a tick-topic stream.
 
@@ -43,7 +48,7 @@ def stream_index_ticks(source: DataFrame, docs_path: str, rejects_path: str,
     tick fields, so each maps back to exactly one topic message.
     """
     writer = (source.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: index_batch(df, bid, docs_path, rejects_path)))
+              .foreachBatch(lambda df, bid: index_batch(df, bid, output)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -51,12 +56,23 @@ def stream_index_ticks(source: DataFrame, docs_path: str, rejects_path: str,
     return writer.start()
 
 
-def read_indexed_ticks(spark, docs_path: str) -> DataFrame:
+def _kind(spark: SparkSession, output: str, kind: str, schema: str) -> DataFrame:
+    return (spark.read.schema(f"{schema}, batch_id INT, kind STRING").json(output)
+            .where(F.col("kind") == kind))
+
+
+def read_indexed_ticks(spark: SparkSession, output: str) -> DataFrame:
     """The indexed tick documents read back as typed rows."""
     schema = ("partition INT, offset BIGINT, symbol STRING, price DOUBLE, volume BIGINT, "
               "cp DOUBLE, rcp DOUBLE, ba DOUBLE, sa DOUBLE, hl BOOLEAN, pcp DOUBLE, "
               "time STRING")
-    return spark.read.schema(schema).json(docs_path).select(*DOC_FIELDS)
+    return _kind(spark, output, DOCUMENT, schema).select(*DOC_FIELDS)
+
+
+def read_rejected_ticks(spark: SparkSession, output: str) -> DataFrame:
+    """The quarantined messages: partition, offset and raw line."""
+    return _kind(spark, output, REJECT, "partition INT, offset BIGINT, line STRING").select(
+        "partition", "offset", "line")
 
 
 def stream_tail(source: DataFrame, parsed: bool = False, sink: str = "console",

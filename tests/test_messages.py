@@ -140,26 +140,11 @@ def test_tick_messages_round_trip(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_line_rule_equals_field_rule(spark, data_root, folder):
+def test_valid_documents_equal_filtered_documents(spark, data_root, folder):
     import os
     from marketflow.sources.tables import read_table
     ticks = read_table(spark, os.path.join(data_root, folder), "tick_messages")
-    lines = MSG.decode_messages(ticks)
-    typed = MSG.type_ticks(MSG.split_tick_messages(lines, keep=["line"]), keep=["line"])
-    differ = typed.where(F.col("is_valid") != MSG.tick_line_valid("line"))
-    assert differ.count() == 0
-
-
-def test_line_rule_on_made_up_cases(messages):
-    lines = MSG.decode_messages(messages)
-    got = by_offset(lines.select("offset", MSG.tick_line_valid("line").alias("v")))
-    for i, case in enumerate(TICK_CASES):
-        assert got[i]["v"] is case[1], i
-    assert got[len(TICK_CASES)]["v"] is False
-
-
-def test_valid_documents_equal_filtered_documents(messages):
-    fast = sorted(tuple(r) for r in MSG.valid_tick_documents(messages).collect())
-    slow = sorted(tuple(r) for r in MSG.tick_documents(
-        MSG.type_ticks(MSG.split_tick_messages(messages))).collect())
-    assert fast == slow
+    fast = MSG.valid_tick_documents(ticks)
+    slow = MSG.tick_documents(MSG.type_ticks(MSG.split_tick_messages(ticks)))
+    assert fast.columns == slow.columns
+    assert fast.exceptAll(slow).count() == 0 and slow.exceptAll(fast).count() == 0

@@ -40,23 +40,26 @@ def test_index_ticks_exactly_once_across_restarts(spark, data_root):
     msgs, segments = split_topic(spark, tables, "tick_messages", 3)
     base = tempfile.mkdtemp(prefix="index-")
     source = os.path.join(base, "topic")
-    docs, rejects, ck = (os.path.join(base, p) for p in ("docs", "rejects", "ck"))
+    out, ck = os.path.join(base, "index"), os.path.join(base, "ck")
 
     publish_segment(spark, segments[0], source, 0)
     stream = TOP.topic_source(spark, "ticks", path=source, max_files_per_trigger=1)
-    run(TICKS.stream_index_ticks(stream, docs, rejects, ck, available_now=True))
-    first = TICKS.read_indexed_ticks(spark, docs).count()
+    run(TICKS.stream_index_ticks(stream, out, ck, available_now=True))
+    first = TICKS.read_indexed_ticks(spark, out).count()
     assert first > 0
 
     for i in (1, 2):
         publish_segment(spark, segments[i], source, i)
     stream = TOP.topic_source(spark, "ticks", path=source, max_files_per_trigger=1)
-    run(TICKS.stream_index_ticks(stream, docs, rejects, ck, available_now=True))
+    run(TICKS.stream_index_ticks(stream, out, ck, available_now=True))
     run(TICKS.stream_index_ticks(
-        TOP.topic_source(spark, "ticks", path=source), docs, rejects, ck, available_now=True))
+        TOP.topic_source(spark, "ticks", path=source), out, ck, available_now=True))
 
-    indexed = TICKS.read_indexed_ticks(spark, docs)
-    bad = spark.read.parquet(rejects)
+    indexed = TICKS.read_indexed_ticks(spark, out)
+    bad = TICKS.read_rejected_ticks(spark, out)
+    raw = {(r["partition"], r["offset"]): r["line"]
+           for r in MSG.decode_messages(msgs).collect()}
+    assert all(raw[(r["partition"], r["offset"])] == r["line"] for r in bad.collect())
     keys = [(r["partition"], r["offset"]) for r in indexed.select("partition", "offset").collect()]
     keys += [(r["partition"], r["offset"]) for r in bad.select("partition", "offset").collect()]
     assert len(keys) == len(set(keys)) == msgs.count()
@@ -70,10 +73,10 @@ def test_index_ticks_exactly_once_across_restarts(spark, data_root):
 def test_replayed_micro_batch_replaces_its_output(spark, data_root):
     msgs = read_table(spark, os.path.join(data_root, "sf0.001"), "tick_messages")
     base = tempfile.mkdtemp(prefix="replay-")
-    docs, rejects = os.path.join(base, "docs"), os.path.join(base, "rejects")
-    TICKS.index_batch(msgs, 7, docs, rejects)
-    TICKS.index_batch(msgs, 7, docs, rejects)
-    total = TICKS.read_indexed_ticks(spark, docs).count() + spark.read.parquet(rejects).count()
+    out = os.path.join(base, "index")
+    TICKS.index_batch(msgs, 7, out)
+    TICKS.index_batch(msgs, 7, out)
+    total = TICKS.read_indexed_ticks(spark, out).count() + TICKS.read_rejected_ticks(spark, out).count()
     assert total == msgs.count()
 
 
