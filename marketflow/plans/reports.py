@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..functions import bars as B
 from ..operators import history as H
 from ..operators import metrics as M
+from ..operators import quality as Q
 from ..operators import reports as R
 from ..sources.tables import bar_table, table_path
 
@@ -211,3 +212,7 @@ def latest_bars_all_symbols(spark: SparkSession, tables_dir: str, n: int = 10) -
 
 def period_trends_all_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.period_trends_all_symbols(load_bars(spark, tables_dir))
+
+
+def bar_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.bar_quality_summary(load_bars(spark, tables_dir))

@@ -153,3 +153,22 @@ SELECT symbol, 'month', CAST(year(day) AS INTEGER), CAST(month(day) AS INTEGER),
 UNION ALL
 SELECT symbol, 'year', CAST(year(day) AS INTEGER), CAST(NULL AS INTEGER), count(*),
        avg(change) FROM bars GROUP BY 1, 2, 3, 4"""
+
+BAR_QUALITY_SUMMARY_SQL = f"""WITH {BARS},
+per_day AS (
+  SELECT symbol, day, count(*) AS bars,
+    sum(CASE WHEN o IS NULL OR hi IS NULL OR lo IS NULL OR c IS NULL THEN 1 ELSE 0 END)
+      AS missing_price,
+    sum(CASE WHEN vol IS NULL THEN 1 ELSE 0 END) AS missing_volume,
+    sum(CASE WHEN o = 0 THEN 1 ELSE 0 END) AS zero_open,
+    sum(CASE WHEN hi < lo THEN 1 ELSE 0 END) AS high_below_low,
+    sum(CASE WHEN vol = 0 AND hi = lo THEN 1 ELSE 0 END) AS untraded
+  FROM bars GROUP BY symbol, day)
+SELECT symbol, CAST(sum(bars) AS BIGINT) AS bars, min(day) AS first_day, max(day) AS last_day,
+  CAST(sum(missing_price) AS BIGINT) AS missing_price,
+  CAST(sum(missing_volume) AS BIGINT) AS missing_volume,
+  CAST(sum(zero_open) AS BIGINT) AS zero_open,
+  CAST(sum(high_below_low) AS BIGINT) AS high_below_low,
+  CAST(sum(untraded) AS BIGINT) AS untraded,
+  CAST(sum(CASE WHEN bars > 1 THEN bars ELSE 0 END) AS BIGINT) AS shared_day_bars
+FROM per_day GROUP BY symbol"""

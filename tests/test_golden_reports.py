@@ -174,3 +174,19 @@ def test_day_is_utc_calendar_day(spark):
     df = spark.createDataFrame([("ZZZ", utc("2025-01-05", 17), 1.0, 1.0, 1.0, 1.0, 1.0)], BAR_SCHEMA)
     assert filter_trading_day(df, "2025-01-05").count() == 1
     assert filter_trading_day(df, "2025-01-06").count() == 0
+
+
+def test_bar_quality_summary(spark):
+    from golden import utc
+    from marketflow.operators.quality import bar_quality_summary
+    from marketflow.schemas import BAR_SCHEMA
+    nan = float("nan")
+    rows = [("QQQ", utc("2025-01-06"), 5.0, 6.0, 5.5, 5.5, 0.0),
+            ("QQQ", utc("2025-01-06", 17), nan, 1.0, 0.0, None, 10.0),
+            ("QQQ", utc("2025-01-07"), 2.0, 2.0, 2.0, 2.0, 0.0),
+            ("QQQ", utc("2025-01-08"), 1.0, 1.0, 1.0, 1.0, nan)]
+    got = bar_quality_summary(spark.createDataFrame(rows, BAR_SCHEMA)).first().asDict()
+    assert got["bars"] == 4 and got["shared_day_bars"] == 2
+    assert got["missing_price"] == 1 and got["missing_volume"] == 1
+    assert got["zero_open"] == 1 and got["high_below_low"] == 1 and got["untraded"] == 1
+    assert (got["first_day"].isoformat(), got["last_day"].isoformat()) == ("2025-01-06", "2025-01-08")
