@@ -33,13 +33,17 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _day_rows(bars: DataFrame) -> DataFrame:
-    """Bars with ``trade_day``, grouped by day and sorted for Parquet statistics.
+    """Bars with ``trade_day``, one writer task per day, sorted for Parquet statistics.
 
-    The rebalance hint groups rows by day and lets adaptive execution split
-    a day that holds far more rows than the others across several tasks.
+    A day holds a bar or two per symbol, so a day partition is bounded by
+    the symbol count and one file per day is the right size. The
+    partition count is set explicitly (the session's shuffle partitions) so
+    that days are written in parallel instead of being coalesced into one
+    task that writes every day's file in turn.
     """
+    n = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (bars.select(*BAR_COLUMNS, B.utc_day("trading_date").alias("trade_day"))
-            .hint("rebalance", "trade_day")
+            .repartition(n, "trade_day")
             .sortWithinPartitions("trade_day", "symbol", F.col("trading_date").desc()))
 
 
