@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from ..functions import bars as B
 from ..functions import text as T
-from ..schemas import TICK_DOUBLE_FIELDS
 from .messages import encode_bar_messages, encode_tick_messages
 
 SECONDS_PER_DAY = 86_400

@@ -17,7 +17,7 @@ from ..operators import landing as L
 from ..operators import messages as MSG
 from ..operators import responses as RESP
 from ..functions.text import decode_utf8
-from ..schemas import BAR_KEY, PREDICTION_COLUMNS
+from ..schemas import BAR_KEY
 from ..session import new_run_dir
 from ..sources import bar_store as S
 from ..sources.landing import write_rejects
@@ -141,7 +141,7 @@ def predicted_price_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predictions merged into an empty predicted-price table; returns the table."""
     path = f"{new_run_dir(spark, 'predicted_price')}/predicted_price"
     S.upsert_predictions(spark, read_table(spark, tables_dir, "price_predictions"), path)
-    return spark.read.parquet(path).select(*PREDICTION_COLUMNS)
+    return S.read_predictions(spark, path)
 
 
 
@@ -152,4 +152,4 @@ def next_day_price_forecast(spark: SparkSession, tables_dir: str,
     forecasts = FC.next_day_forecast(bars, latest_day(bars), half_life_days)
     path = f"{new_run_dir(spark, 'forecast')}/predicted_price"
     S.upsert_predictions(spark, forecasts, path)
-    return spark.read.parquet(path).select(*PREDICTION_COLUMNS)
+    return S.read_predictions(spark, path)

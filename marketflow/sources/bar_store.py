@@ -15,13 +15,12 @@ rerunning it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from ..functions import bars as B
 from ..operators.keyed import latest_per_key, merge_keyed
-from ..session import shared_dir
 from ..schemas import BAR_COLUMNS, BAR_KEY, BAR_SCHEMA, PREDICTION_COLUMNS, PREDICTION_SCHEMA
 
 
@@ -71,6 +70,8 @@ def create_bar_table(spark: SparkSession, path: str, bars: DataFrame | None = No
 
 
 TABLE_SCHEMA = StructType(BAR_SCHEMA.fields + [StructField("trade_day", DateType())])
+PREDICTION_TABLE_SCHEMA = StructType(PREDICTION_SCHEMA.fields
+                                     + [StructField("bucket", IntegerType())])
 
 
 def read_bar_table(spark: SparkSession, path: str) -> DataFrame:
@@ -94,26 +95,43 @@ def upsert_bars(spark: SparkSession, incoming: DataFrame, path: str) -> None:
     _write_days(merged, path)
 
 
+# Symbol buckets of the predicted-price table.
+PREDICTION_BUCKETS = 16
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("symbol"), F.lit(PREDICTION_BUCKETS)).cast("int")
+
+
 def upsert_predictions(spark: SparkSession, rows: DataFrame, path: str,
                        version: str = "made_at") -> None:
     """Hold one prediction per symbol in the table at ``path``.
 
     Among incoming rows of a symbol the greatest ``version`` wins, then the
     greatest (high, low, open, close) with NULL lowest; an incoming row
-    replaces the stored one. The merge is checkpointed to the shared
-    checkpoint folder before the table is overwritten, since it reads
-    the same path.
+    replaces the stored one. The table is partitioned by a hash bucket of
+    the symbol and written with dynamic partition overwrite: only buckets
+    that receive rows are rewritten, and each is swapped in only after the
+    new files are complete, so a failed run leaves the old table readable.
     """
     winners = latest_per_key(rows, ["symbol"], [version, "high", "low", "open", "close"],
-                             ["high", "low", "open", "close"])
+                             ["high", "low", "open", "close"]).withColumn("bucket", _bucket())
+    touched = winners.select("bucket").distinct()
     if _exists(spark, path):
-        stored = spark.read.parquet(path).select(*PREDICTION_COLUMNS)
+        stored = spark.read.schema(PREDICTION_TABLE_SCHEMA).parquet(path).join(
+            touched, "bucket", "left_semi")
     else:
-        stored = spark.createDataFrame([], PREDICTION_SCHEMA)
-    merged = merge_keyed(stored, winners.select(*PREDICTION_COLUMNS), ["symbol"])
-    shared_dir(spark)
-    frozen = merged.checkpoint(eager=True)
-    frozen.sortWithinPartitions("symbol").write.mode("overwrite").parquet(path)
+        stored = spark.createDataFrame([], PREDICTION_TABLE_SCHEMA)
+    merged = merge_keyed(stored, winners.select(*stored.columns), ["symbol"])
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (merged.repartition(n, "bucket").sortWithinPartitions("bucket", "symbol")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(path))
+
+
+def read_predictions(spark: SparkSession, path: str) -> DataFrame:
+    """The predicted-price table: one row per symbol."""
+    return spark.read.schema(PREDICTION_TABLE_SCHEMA).parquet(path).select(*PREDICTION_COLUMNS)
 
 
 def create_tables(spark: SparkSession, root: str, database: str = "market") -> None:
@@ -129,5 +147,5 @@ def create_tables(spark: SparkSession, root: str, database: str = "market") -> N
         close DOUBLE, volume DOUBLE, trade_day DATE)
         USING parquet PARTITIONED BY (trade_day) LOCATION '{root.rstrip("/")}/stock_data'""")
     spark.sql(f"""CREATE TABLE IF NOT EXISTS {database}.predicted_price (
-        symbol STRING, high DOUBLE, low DOUBLE, open DOUBLE, close DOUBLE)
-        USING parquet LOCATION '{root.rstrip("/")}/predicted_price'""")
+        symbol STRING, high DOUBLE, low DOUBLE, open DOUBLE, close DOUBLE, bucket INT)
+        USING parquet PARTITIONED BY (bucket) LOCATION '{root.rstrip("/")}/predicted_price'""")

@@ -119,10 +119,18 @@ def test_predicted_price_upsert_idempotent(spark):
                                   "symbol STRING, high DOUBLE, low DOUBLE, open DOUBLE, "
                                   "close DOUBLE, made_at TIMESTAMP")
     S.upsert_predictions(spark, preds, path)
-    first = sorted(tuple(r) for r in spark.read.parquet(path).select(*PREDICTION_COLUMNS).collect())
+    first = sorted(tuple(r) for r in S.read_predictions(spark, path).collect())
     S.upsert_predictions(spark, preds, path)
-    again = sorted(tuple(r) for r in spark.read.parquet(path).select(*PREDICTION_COLUMNS).collect())
+    again = sorted(tuple(r) for r in S.read_predictions(spark, path).collect())
     assert first == again and len(first) == 2
+    newer = spark.createDataFrame([("AAA", 12.0, 9.0, 9.5, 9.8, utc("2025-01-11", 13)),
+                                   ("CCC", 3.0, 1.0, 2.0, 2.5, t1)],
+                                  "symbol STRING, high DOUBLE, low DOUBLE, open DOUBLE, "
+                                  "close DOUBLE, made_at TIMESTAMP")
+    S.upsert_predictions(spark, newer, path)
+    got = {r["symbol"]: r["high"] for r in S.read_predictions(spark, path).collect()}
+    assert got == {"AAA": 12.0, "BBB": None, "CCC": 3.0}
+    assert list(S.read_predictions(spark, path).columns) == PREDICTION_COLUMNS
 
 
 @pytest.mark.parametrize("job", [P.load_bars, P.bar_table_upsert, P.refresh_bars_from_responses])
