@@ -32,17 +32,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _day_rows(bars: DataFrame) -> DataFrame:
-    """Bars with ``trade_day``, one writer task per day, sorted for Parquet statistics.
-
-    A day holds a bar or two per symbol, so a day partition is bounded by
-    the symbol count and one file per day is the right size. The
-    partition count is set explicitly (the session's shuffle partitions) so
-    that days are written in parallel instead of being coalesced into one
-    task that writes every day's file in turn.
+    """Bars with ``trade_day``, range-partitioned by day and symbol, sorted within.
+
+    Range partitioning samples the rows once and gives each writer task a
+    contiguous run of days, so a day is normally one file; a day holding
+    far more rows than the others is split by symbol ranges across tasks
+    instead of landing in one. The partition count is explicit (the
+    session's shuffle partitions), so days are written in parallel rather
+    than coalesced into one task that writes every day's file in turn.
     """
     n = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (bars.select(*BAR_COLUMNS, B.utc_day("trading_date").alias("trade_day"))
-            .repartition(n, "trade_day")
+            .repartitionByRange(n, "trade_day", "symbol")
             .sortWithinPartitions("trade_day", "symbol", F.col("trading_date").desc()))
 
 
