@@ -90,12 +90,21 @@ def upsert_bars(spark: SparkSession, incoming: DataFrame, path: str) -> None:
         create_bar_table(spark, path)
     winners = incoming.select(*BAR_COLUMNS).where(
         F.col("symbol").isNotNull() & F.col("trading_date").isNotNull())
-    touched = winners.select(B.utc_day("trading_date").alias("trade_day")).distinct()
-    stored = read_bar_table(spark, path).join(touched, "trade_day", "left_semi")
-    merged = merge_keyed(stored.select(*BAR_COLUMNS), winners, BAR_KEY)
+    merged = merge_keyed(stored_days(spark, path, winners), winners, BAR_KEY)
     _write_days(merged, path)
 
 
+def stored_days(spark: SparkSession, path: str, bars: DataFrame) -> DataFrame:
+    """Stored bars of the days that ``bars`` fall on.
+
+    A semi-join on ``trade_day``; dynamic partition pruning turns it into
+    a partition filter, so other days' files are not read.
+    """
+    touched = bars.select(B.utc_day("trading_date").alias("trade_day")).distinct()
+    return read_bar_table(spark, path).join(touched, "trade_day", "left_semi").select(
+        *BAR_COLUMNS)
+
+
 # Symbol buckets of the predicted-price table.
 PREDICTION_BUCKETS = 16
 

@@ -60,3 +60,19 @@ def test_no_python_on_rows(spark, sf001, job):
 def test_partial_aggregation_for_keyed_merge(spark, sf001):
     text = formatted(store.latest_per_key(spark, sf001))
     assert "partial_max" in text
+
+
+def test_upsert_reads_only_touched_days(spark, sf001):
+    import os
+    import tempfile
+
+    from marketflow.sources import bar_store as S
+    from marketflow.sources.tables import bar_table_scan, read_table
+    from marketflow.operators.landing import landing_bars
+
+    table = os.path.join(tempfile.mkdtemp(prefix="plan-"), "bars")
+    S.create_bar_table(spark, table, bar_table_scan(spark, f"{sf001}/bar_store.parquet"))
+    incoming = landing_bars(read_table(spark, sf001, "landed_lines")).where("is_bar")
+    text = formatted(S.stored_days(spark, table, incoming))
+    assert "PartitionFilters: [isnotnull(trade_day" in text
+    assert "dynamicpruningexpression(trade_day" in text
