@@ -104,3 +104,48 @@ def test_outcome_summary_adds_up(spark, daily):
     summary = RESP.response_outcome_summary(daily, intraday).collect()
     assert sum(r["requests"] for r in summary if r["feed"] == "daily") == len(DAILY)
     assert sum(r["requests"] for r in summary if r["feed"] == "intraday") == 4
+
+
+def _close(a, b):
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or (a != a and b != b)
+    return a == b
+
+
+def test_feed_messages_parse_back_to_element_values(spark, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from marketflow.operators import messages as MSG
+    from marketflow.sources.tables import read_table
+
+    tables = os.path.join(data_root, "sf0.01")
+    intraday = read_table(spark, tables, "intraday_responses")
+    sent = RESP.intraday_tick_messages(intraday)
+    typed = MSG.type_ticks(MSG.split_tick_messages(sent.select(
+        F.lit(0).alias("partition"), F.col("request_id").alias("offset"), "value")))
+    first = {r["request_id"]: r for r in RESP.flatten_intraday_responses(intraday)
+             .where("pos = 0").collect()}
+    back = typed.collect()
+    assert len(back) == len(first) > 0
+    for r in back:
+        e = first[r["offset"]]
+        for f in ["symbol", "price", "volume", "cp", "rcp", "ba", "sa", "hl", "pcp", "time"]:
+            assert _close(r[f], e[f]), (f, r[f], e[f])
+        assert r["hl_raw"] == ("True" if e["hl"] is True else "False" if e["hl"] is False
+                               else e["hl_raw"] or "")
+
+    daily = read_table(spark, tables, "daily_responses")
+    bars = MSG.parse_bar_lines(RESP.daily_bar_messages(daily).select(
+        "request_id", F.col("value").cast("string").alias("line")))
+    first = {r["request_id"]: r for r in RESP.first_record_per_response(
+        RESP.flatten_daily_responses(daily)).collect()}
+    rows = bars.collect()
+    assert len(rows) == len(first) > 0
+    for r in rows:
+        e = first[r["request_id"]]
+        for f in ["symbol", "open", "high", "low", "close", "volume", "trading_date"]:
+            assert _close(r[f], e[f]), (f, r[f], e[f])
