@@ -76,3 +76,20 @@ def test_upsert_reads_only_touched_days(spark, sf001):
     text = formatted(S.stored_days(spark, table, incoming))
     assert "PartitionFilters: [isnotnull(trade_day" in text
     assert "dynamicpruningexpression(trade_day" in text
+
+
+def test_day_report_prunes_partitioned_table(spark, sf001):
+    import datetime as dt
+    import os
+    import tempfile
+
+    from marketflow.operators import reports as R
+    from marketflow.sources import bar_store as S
+    from marketflow.sources.tables import bar_table, bar_table_scan
+
+    table = os.path.join(tempfile.mkdtemp(prefix="plan-"), "bars")
+    S.create_bar_table(spark, table, bar_table_scan(spark, f"{sf001}/bar_store.parquet"))
+    text = formatted(R.statistic(bar_table(spark, table), dt.date(2025, 1, 6)))
+    assert "PartitionFilters: [isnotnull(trade_day" in text
+    assert "(trade_day" in text and "= 2025-01-06)" in text
+    assert "PushedFilters: [IsNotNull(trading_date), GreaterThanOrEqual(trading_date" in text
