@@ -1,4 +1,4 @@
-"""Data-quality summary of the bar table, one row per symbol.
+"""Data-quality summaries of the bar table and the tick feed, per symbol.
 
 Counts the defects the reports have to tolerate, so a data team can see
 which symbols feed NULL changes or odd ranges: missing or NaN prices, zero
@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import bars as B
+from ..functions.text import decode_utf8
+from .messages import split_tick_messages, type_ticks
 
 
 def _flag(cond: Column) -> Column:
@@ -43,3 +45,25 @@ def bar_quality_summary(bars: DataFrame) -> DataFrame:
         *[F.sum(x).cast("bigint").alias(x) for x in counts],
         F.sum(F.when(F.col("bars") > 1, F.col("bars")).otherwise(0)).cast("bigint")
         .alias("shared_day_bars"))
+
+
+def tick_feed_summary(messages: DataFrame) -> DataFrame:
+    """Per tick symbol: messages, valid ticks, rejects, distinct payloads,
+    traded volume and the price range of the valid ticks.
+
+    ``messages - distinct_values`` counts repeated payloads (producer
+    retries, or identical trades). The distinct count is planned as an
+    aggregate on ``(symbol, value)`` first, so a symbol with a large share
+    of the ticks is spread over tasks before it is reduced.
+    """
+    lines = messages.select("partition", "offset", "value", decode_utf8("value").alias("line"))
+    typed = type_ticks(split_tick_messages(lines, keep=["value"]), keep=["value"])
+    valid = F.col("is_valid")
+    return typed.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("messages"),
+        _flag(valid).alias("valid"),
+        _flag(~valid).alias("rejected"),
+        F.countDistinct("value").alias("distinct_values"),
+        F.sum(F.when(valid, F.col("volume"))).cast("bigint").alias("volume"),
+        F.min(F.when(valid, F.col("price"))).alias("low_price"),
+        F.max(F.when(valid, F.col("price"))).alias("high_price"))

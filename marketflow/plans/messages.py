@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import messages as MSG
+from ..operators import quality as Q
 from ..operators import responses as RESP
 from ..sources.tables import bar_table_scan, read_table, table_path
 
@@ -48,3 +49,7 @@ def encode_bar_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_tick_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     ticks = RESP.flatten_intraday_responses(read_table(spark, tables_dir, "intraday_responses"))
     return MSG.encode_tick_messages(ticks, keep=["request_id", "pos"])
+
+
+def tick_feed_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.tick_feed_summary(_ticks(spark, tables_dir))

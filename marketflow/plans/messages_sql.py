@@ -44,3 +44,14 @@ TOPIC_MIRROR_SQL = "SELECT CAST(NULL AS BLOB) AS key, value, 'mirror' AS topic F
 
 LANDED_BAR_LINES_SQL = """SELECT CAST(timezone('UTC', timestamp) AS DATE) AS ingest_day,
   decode(value) AS line FROM bar_messages"""
+
+TICK_FEED_SUMMARY_SQL = f"""WITH typed AS ({TYPE_TICKS_SQL}),
+with_value AS (SELECT t.*, m.value FROM typed t JOIN tick_messages m USING ("partition", "offset"))
+SELECT symbol, count(*) AS messages,
+  CAST(sum(CASE WHEN is_valid THEN 1 ELSE 0 END) AS BIGINT) AS valid,
+  CAST(sum(CASE WHEN is_valid THEN 0 ELSE 1 END) AS BIGINT) AS rejected,
+  count(DISTINCT value) AS distinct_values,
+  CAST(sum(CASE WHEN is_valid THEN volume END) AS BIGINT) AS volume,
+  min(CASE WHEN is_valid THEN price END) AS low_price,
+  max(CASE WHEN is_valid THEN price END) AS high_price
+FROM with_value GROUP BY symbol"""
