@@ -74,7 +74,15 @@ def _close(a, b) -> bool:
 
 
 def spark_rows(sdf) -> tuple[list[str], list[tuple]]:
+    """Rows of a Spark result with timestamps as naive UTC, whatever the session zone."""
     pdf = sdf.toPandas()
+    zone = sdf.sparkSession.conf.get("spark.sql.session.timeZone")
+    for field in sdf.schema.fields:
+        if field.dataType.simpleString() == "timestamp":
+            col = pd.to_datetime(pdf[field.name])
+            if col.dt.tz is None:
+                col = col.dt.tz_localize(zone)
+            pdf[field.name] = col.dt.tz_convert("UTC").dt.tz_localize(None).astype(object)
     return list(pdf.columns), _rows(pdf)
 
 
