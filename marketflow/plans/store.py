@@ -101,10 +101,12 @@ def _seeded_table(spark: SparkSession, tables_dir: str, purpose: str) -> tuple[s
 
 
 def landing_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing-file lines as raw text bar rows with path, line number and flush epoch."""
     return L.landing_csv_scan(read_table(spark, tables_dir, "landed_lines"))
 
 
 def normalize_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing-file lines typed and named as bar-table columns."""
     return L.normalize_bars(L.scan_lines(read_table(spark, tables_dir, "landed_lines")))
 
 
