@@ -1,9 +1,10 @@
 """Document sink: one JSON document per row, appended, never updated.
 
 By default documents are JSON lines in a folder. Any other Spark data
-source that accepts a ``doc`` text column, such as a search-engine
-connector installed on the cluster, can be named with ``fmt`` and
-``options``; the write runs on the executors either way.
+source that accepts one JSON text column can be named with ``fmt`` and
+``options`` instead, for example a search-engine connector installed on
+the cluster and told that its input is ready-made JSON; the write runs on
+the executors either way, in bulk per task.
 """
 
 from __future__ import annotations
