@@ -32,18 +32,19 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _day_rows(bars: DataFrame) -> DataFrame:
-    """Bars with ``trade_day``, range-partitioned by day and symbol, sorted within.
-
-    Range partitioning samples the rows once and gives each writer task a
-    contiguous run of days, so a day is normally one file; a day holding
-    far more rows than the others is split by symbol ranges across tasks
-    instead of landing in one. The partition count is explicit (the
-    session's shuffle partitions), so days are written in parallel rather
-    than coalesced into one task that writes every day's file in turn.
+    """Bars with ``trade_day``, hash-partitioned by day, sorted within.
+
+    One writer task per day gives one file per day. A day cannot be a hot
+    group: it holds at most a bar or two per symbol, so it is bounded by
+    the symbol universe, a 1/days share of the table. Hash partitioning
+    reads the incoming rows once; range partitioning would first sample
+    them, running the whole merge twice. The partition count is explicit
+    (the session's shuffle partitions), so days are written in parallel
+    rather than coalesced into one task that writes every day's file.
     """
     n = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (bars.select(*BAR_COLUMNS, B.utc_day("trading_date").alias("trade_day"))
-            .repartitionByRange(n, "trade_day", "symbol")
+            .repartition(n, "trade_day")
             .sortWithinPartitions("trade_day", "symbol", F.col("trading_date").desc()))
 
 
