@@ -148,3 +148,21 @@ def test_valid_documents_equal_filtered_documents(spark, data_root, folder):
     slow = MSG.tick_documents(MSG.type_ticks(MSG.split_tick_messages(ticks)))
     assert fast.columns == slow.columns
     assert fast.exceptAll(slow).count() == 0 and slow.exceptAll(fast).count() == 0
+
+
+def test_bar_message_dates_are_utc_in_any_session_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Ho_Chi_Minh")
+    try:
+        rows = [("AAA", utc("2025-01-05", 17), 2.0, 1.0, 1.5, 1.8, 10.0),
+                ("BBB", utc("2025-01-06"), 2.0, 1.0, 1.5, 1.8, 10.0)]
+        bars = spark.createDataFrame(rows, BAR_SCHEMA)
+        text = {r["symbol"]: bytes(r["value"]).decode()
+                for r in MSG.encode_bar_messages(bars).collect()}
+        assert text["AAA"].endswith(",2025-01-05T17:00:00.000Z")
+        assert text["BBB"].endswith(",2025-01-06T00:00:00.000Z")
+        lines = MSG.encode_bar_messages(bars).select(F.col("value").cast("string").alias("line"))
+        back = MSG.parse_bar_lines(lines).select("symbol", "trading_date")
+        assert sorted(back.collect()) == sorted(bars.select("symbol", "trading_date").collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
