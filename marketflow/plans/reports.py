@@ -35,9 +35,15 @@ def latest_day(bars: DataFrame) -> dt.date:
     return row["d"] if row and row["d"] else EMPTY_DAY
 
 
-def most_traded_symbol(bars: DataFrame, day: dt.date) -> str:
-    """The symbol with the largest volume on ``day`` ('' when the day is empty)."""
-    row = R.top_volume(bars, day, 1).select("symbol").first()
+def most_traded_symbol(bars: DataFrame) -> str:
+    """The symbol with the largest volume on the latest day ('' for an empty table).
+
+    One top-1 scan ordered by day (newest first), then the day's volume
+    ranking with its tie-breaks.
+    """
+    order = [B.utc_day("trading_date").desc(), B.no_nan("volume").desc_nulls_last(),
+             F.col("symbol").asc(), F.col("trading_date").asc()]
+    row = bars.orderBy(*order).select("symbol").first()
     return row["symbol"] if row else ""
 
 
@@ -46,7 +52,7 @@ def _day(bars: DataFrame, day: str | dt.date | None) -> dt.date:
 
 
 def _ticker(bars: DataFrame, ticker: str | None) -> str:
-    return ticker if ticker is not None else most_traded_symbol(bars, latest_day(bars))
+    return ticker if ticker is not None else most_traded_symbol(bars)
 
 
 # ---- day reports ---------------------------------------------------------
