@@ -23,7 +23,11 @@ from ..functions.bars import utc_day
 from ..functions.text import decode_utf8
 from ..schemas import LANDING_HEADER
 
+# How value-less messages are written: an empty line would be dropped by
+# the CSV writer, so an empty value is the empty quoted field and a NULL
+# value the usual CSV null marker.
 EMPTY_FIELD = '""'
+NULL_FIELD = "\\N"
 CSV_LINE_OPTIONS = {
     "header": "true",
     "sep": "\u0001",
@@ -31,10 +35,8 @@ CSV_LINE_OPTIONS = {
     "escapeQuotes": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    # A message without a value is written as an empty quoted field; a
-    # bare empty line would be dropped by the CSV writer.
     "emptyValue": EMPTY_FIELD,
-    "nullValue": EMPTY_FIELD,
+    "nullValue": NULL_FIELD,
 }
 
 
@@ -67,10 +69,13 @@ def read_landed(spark: SparkSession, root: str) -> DataFrame:
     """Committed landing lines: ``ingest_day`` and ``line``, headers dropped.
 
     Reading the folder goes through the sink's commit log, so files of an
-    unfinished micro-batch are never seen. A message without a value
-    reads back as NULL.
+    unfinished micro-batch are never seen. The empty and NULL markers read
+    back as the empty string and NULL.
     """
     lines = spark.read.text(root)
-    return (lines.where(F.col("value") != F.lit(LANDING_HEADER))
-            .select(F.col("ingest_day").cast("date"),
-                    F.when(F.col("value") != F.lit(EMPTY_FIELD), F.col("value")).alias("line")))
+    value = F.col("value")
+    line = (F.when(value == F.lit(NULL_FIELD), F.lit(None).cast("string"))
+            .when(value == F.lit(EMPTY_FIELD), F.lit(""))
+            .otherwise(value))
+    return (lines.where(value != F.lit(LANDING_HEADER))
+            .select(F.col("ingest_day").cast("date"), line.alias("line")))
