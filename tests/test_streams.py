@@ -109,3 +109,21 @@ def test_tail_in_memory_sink(spark, data_root):
     tail = spark.table("tick_tail_test")
     assert tail.columns == ["partition", "offset", *MSG.TICK_FIELDS]
     assert tail.count() == read_table(spark, tables, "tick_messages").count()
+
+
+def test_landing_keeps_empty_null_and_quoted_messages(spark):
+    import datetime as dt
+
+    base = tempfile.mkdtemp(prefix="land-edge-")
+    ts = dt.datetime(2025, 1, 6, 8, tzinfo=dt.timezone.utc)
+    # Made-up topic rows: a bar, an empty value, a NULL value, and text with quotes.
+    rows = [(None, b"AAA,1,2,0.5,1.5,10,2025-01-06", "t", 0, 0, ts, 0),
+            (None, b"", "t", 0, 1, ts, 0), (None, None, "t", 0, 2, ts, 0),
+            (None, b'say "hi", \\N?', "t", 0, 3, ts, 0)]
+    spark.createDataFrame(rows, TOPIC_SCHEMA).write.parquet(os.path.join(base, "topic"))
+    stream = TOP.topic_source(spark, "bars", path=os.path.join(base, "topic"))
+    run(LAND.stream_land_bars(stream, os.path.join(base, "landing"), os.path.join(base, "ck"),
+                              available_now=True))
+    lines = sorted((r["line"] for r in LAND.read_landed(spark, os.path.join(base, "landing"))
+                    .collect()), key=lambda x: (x is None, x or ""))
+    assert lines == ["", "AAA,1,2,0.5,1.5,10,2025-01-06", 'say "hi", \\N?', None]
