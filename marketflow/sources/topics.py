@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from ..schemas import TOPIC_SCHEMA
 
-# Offsets of a folder topic: publish number in the high bits, Spark's
-# monotonically increasing id (unique within one publish) below.
+# Offsets of a folder topic: the publish number above bit 48, Spark's
+# monotonically increasing id (unique within one publish; it holds the task
+# index above bit 33) below. That allows 32,768 publishes per topic folder
+# and 32,768 tasks per publish; offsets increase but are not dense.
 BATCH_SHIFT = 48
 
 
