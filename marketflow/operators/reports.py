@@ -250,9 +250,10 @@ def market_day_report(bars: DataFrame, day: str | dt.date, n: int = 10,
     """The whole daily menu for one day as ``section, rank, symbol, trading_date, metric, value``.
 
     Sections: gainers, losers, volume, transaction_value, most_stable,
-    extremes, breadth, average_change and unusual_volume. Each reads only
-    the day's row groups, except the unusual-volume baseline, which needs
-    each symbol's whole history.
+    extremes, breadth, average_change and unusual_volume; ranked sections
+    carry their rank, the others a NULL rank. Each reads only the day's row
+    groups, except the unusual-volume baseline, which needs each symbol's
+    whole history.
     """
     boards = statistic(bars, day, n).withColumn(
         "value", F.when(F.col("board") == "volume", F.col("volume")).otherwise(F.col("change")))
@@ -268,9 +269,8 @@ def market_day_report(bars: DataFrame, day: str | dt.date, n: int = 10,
         _section(price_change_summary(bars, day), "breadth", F.col("status"), "count", False),
         _section(average_change(bars, day), "average_change", "avg_change", "avg_change", False),
     ]
-    order = Window.orderBy(F.col("volume_ratio").desc(), *tie_break())
-    unusual = unusual_volume(bars, day, threshold).withColumn("rank", F.row_number().over(order))
-    parts.append(_section(unusual, "unusual_volume", "volume_ratio", "volume_ratio"))
+    parts.append(_section(unusual_volume(bars, day, threshold), "unusual_volume", "volume_ratio",
+                          "volume_ratio", False))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
