@@ -93,3 +93,10 @@ def test_day_report_prunes_partitioned_table(spark, sf001):
     assert "PartitionFilters: [isnotnull(trade_day" in text
     assert "(trade_day" in text and "= 2025-01-06)" in text
     assert "PushedFilters: [IsNotNull(trading_date), GreaterThanOrEqual(trading_date" in text
+
+
+def test_daily_boards_limit_before_shuffle(spark, sf001):
+    text = formatted(reports.statistic(spark, sf001))
+    partial = text.index("row_number(), 10, Partial")
+    assert "WindowGroupLimit" in text and partial > 0
+    assert text.count("Exchange") == 1
