@@ -99,4 +99,5 @@ def test_daily_boards_limit_before_shuffle(spark, sf001):
     text = formatted(reports.statistic(spark, sf001))
     partial = text.index("row_number(), 10, Partial")
     assert "WindowGroupLimit" in text and partial > 0
-    assert text.count("Exchange") == 1
+    import re
+    assert len(re.findall(r"^\(\d+\) Exchange", text, re.M)) == 1
