@@ -79,3 +79,54 @@ def test_repartitioning_changes_no_result(spark, rows):
     for report in (lambda b: R.statistic(b, day), lambda b: R.daily_extremes(b, day),
                    H.leaders_history, H.extremes_history, H.period_trends_all_symbols):
         assert normalized(report(df)) == normalized(report(spread))
+
+
+FINITE = st.one_of(st.none(), st.floats(allow_nan=False, allow_infinity=False, width=64))
+TEXT = st.text(alphabet=st.characters(blacklist_characters=",\n\r", blacklist_categories=("Cs",)),
+               min_size=1, max_size=8)
+
+
+@SETTINGS
+@given(ticks=st.lists(st.tuples(TEXT, FINITE, st.one_of(st.none(), st.integers(-2**63, 2**63 - 1)),
+                                FINITE, FINITE, FINITE, FINITE, st.one_of(st.none(), st.booleans()),
+                                FINITE, TEXT), min_size=1, max_size=6))
+def test_tick_messages_round_trip(spark, ticks):
+    from pyspark.sql import functions as F
+    from marketflow.operators import messages as MSG
+    rows = [(i, *t) for i, t in enumerate(ticks)]
+    df = spark.createDataFrame(rows, "offset BIGINT, symbol STRING, price DOUBLE, volume BIGINT, "
+                                     "cp DOUBLE, rcp DOUBLE, ba DOUBLE, sa DOUBLE, hl BOOLEAN, "
+                                     "pcp DOUBLE, time STRING")
+    sent = MSG.encode_tick_messages(df, keep=["offset"]).select(
+        F.lit(0).alias("partition"), "offset", "value")
+    back = {r["offset"]: r for r in MSG.type_ticks(MSG.split_tick_messages(sent)).collect()}
+    for row in rows:
+        got = back[row[0]]
+        for name, value in zip(MSG.TICK_FIELDS, row[1:]):
+            assert got[name] == value, (name, got[name], value)
+
+
+@SETTINGS
+@given(bars=st.lists(st.tuples(TEXT, st.sampled_from(DAYS), FINITE, FINITE, FINITE, FINITE,
+                               FINITE), min_size=1, max_size=6, unique_by=lambda b: (b[0], b[1])))
+def test_bar_messages_round_trip(spark, bars):
+    from pyspark.sql import functions as F
+    from marketflow.operators import messages as MSG
+    seen, rows = set(), []
+    for s, *rest in bars:
+        key = (s.strip() or "X", rest[0])
+        if key not in seen:
+            seen.add(key)
+            rows.append((key[0], *rest))
+    df = spark.createDataFrame(rows, BAR_SCHEMA)
+    lines = MSG.encode_bar_messages(df).select(
+        F.col("value").cast("string").alias("line"), F.col("symbol").alias("sent_symbol"),
+        F.col("trading_date").alias("sent_date"))
+    for r in MSG.parse_bar_lines(lines).collect():
+        assert r["trading_date"] == r["sent_date"]
+    back = MSG.parse_bar_lines(lines).select("symbol", "trading_date", "high", "low", "open",
+                                             "close", "volume")
+    expected = df.select(F.trim("symbol").alias("symbol"), "trading_date", "high", "low", "open",
+                         "close", "volume")
+    assert sorted(map(tuple, back.collect()), key=repr) == \
+        sorted(map(tuple, expected.collect()), key=repr)
