@@ -172,3 +172,46 @@ SELECT symbol, CAST(sum(bars) AS BIGINT) AS bars, min(day) AS first_day, max(day
   CAST(sum(untraded) AS BIGINT) AS untraded,
   CAST(sum(CASE WHEN bars > 1 THEN bars ELSE 0 END) AS BIGINT) AS shared_day_bars
 FROM per_day GROUP BY symbol"""
+
+MARKET_DAY_REPORT_SQL = f"""WITH {BARS},
+boards AS (
+  SELECT 'gainers' AS board, -change AS k, change AS value, 'change' AS metric, * FROM day_bars
+  UNION ALL SELECT 'losers', change, change, 'change', * FROM day_bars
+  UNION ALL SELECT 'volume', -vol, vol, 'volume', * FROM day_bars),
+ranked_boards AS (
+  SELECT board AS section, CAST(row_number() OVER (PARTITION BY board ORDER BY k ASC NULLS LAST,
+         symbol, trading_date) AS INTEGER) AS rank, symbol, trading_date, metric, value
+  FROM boards QUALIFY rank <= 10),
+traded AS (
+  SELECT 'transaction_value' AS section, CAST(row_number() OVER (ORDER BY vol * c DESC NULLS LAST,
+         symbol, trading_date) AS INTEGER) AS rank, symbol, CAST(NULL AS TIMESTAMPTZ) AS trading_date,
+         'transaction_value' AS metric, vol * c AS value
+  FROM day_bars QUALIFY rank <= 10),
+stable AS (
+  SELECT 'most_stable' AS section, CAST(row_number() OVER (ORDER BY hi - lo ASC NULLS LAST,
+         symbol, trading_date) AS INTEGER) AS rank, symbol, CAST(NULL AS TIMESTAMPTZ),
+         'price_range', hi - lo
+  FROM day_bars QUALIFY rank <= 10),
+extremes AS (
+  SELECT * FROM (SELECT 'extremes', CAST(NULL AS INTEGER), symbol, CAST(NULL AS TIMESTAMPTZ),
+                 'high', hi FROM day_bars WHERE hi IS NOT NULL
+                 ORDER BY hi DESC, symbol, trading_date LIMIT 1)
+  UNION ALL
+  SELECT * FROM (SELECT 'extremes', CAST(NULL AS INTEGER), symbol, CAST(NULL AS TIMESTAMPTZ),
+                 'low', lo FROM day_bars WHERE lo IS NOT NULL
+                 ORDER BY lo ASC, symbol, trading_date LIMIT 1)),
+breadth AS (
+  SELECT 'breadth', CAST(NULL AS INTEGER), CAST(NULL AS VARCHAR), CAST(NULL AS TIMESTAMPTZ),
+         {STATUS}, CAST(count(*) AS DOUBLE) FROM day_bars GROUP BY 5),
+mean AS (
+  SELECT 'average_change', CAST(NULL AS INTEGER), CAST(NULL AS VARCHAR),
+         CAST(NULL AS TIMESTAMPTZ), 'avg_change', avg(change) FROM day_bars),
+averages AS (SELECT symbol, avg(vol) AS avg_volume FROM bars GROUP BY symbol),
+unusual AS (
+  SELECT 'unusual_volume', CAST(NULL AS INTEGER), d.symbol, d.trading_date, 'volume_ratio',
+         d.vol / a.avg_volume
+  FROM day_bars d JOIN averages a USING (symbol)
+  WHERE a.avg_volume <> 0 AND d.vol / a.avg_volume > 2.0)
+SELECT * FROM ranked_boards UNION ALL SELECT * FROM traded UNION ALL SELECT * FROM stable
+UNION ALL SELECT * FROM extremes UNION ALL SELECT * FROM breadth UNION ALL SELECT * FROM mean
+UNION ALL SELECT * FROM unusual"""
