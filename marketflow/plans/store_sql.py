@@ -68,3 +68,27 @@ QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY made_at DESC NULLS LAST,
 
 LATEST_PER_KEY_SQL = _LATEST
 PREDICTED_PRICE_UPSERT_SQL = f"SELECT symbol, high, low, open, close FROM ({_LATEST})"
+
+NEXT_DAY_PRICE_FORECAST_SQL = """WITH clean AS (
+  SELECT symbol, trading_date, CAST(timezone('UTC', trading_date) AS DATE) AS day,
+         CASE WHEN isfinite(open) OR isinf(open) THEN open END AS o,
+         CASE WHEN isfinite(high) OR isinf(high) THEN high END AS hi,
+         CASE WHEN isfinite(low) OR isinf(low) THEN low END AS lo,
+         CASE WHEN isfinite(close) OR isinf(close) THEN close END AS c
+  FROM bar_store),
+weighted AS (
+  SELECT *, pow(0.5, datediff('day', day, (SELECT max(day) FROM clean)) / 20.0) AS w,
+         CASE WHEN o > 0 THEN hi / o END AS up, CASE WHEN o > 0 THEN lo / o END AS down,
+         CASE WHEN o > 0 THEN c / o END AS body
+  FROM clean),
+model AS (
+  SELECT symbol, arg_max(c, trading_date) FILTER (WHERE c IS NOT NULL) AS last,
+         coalesce(sum(w * up) / nullif(sum(CASE WHEN up IS NOT NULL THEN w END), 0), 1.0) AS up,
+         coalesce(sum(w * down) / nullif(sum(CASE WHEN down IS NOT NULL THEN w END), 0), 1.0)
+           AS down,
+         coalesce(sum(w * body) / nullif(sum(CASE WHEN body IS NOT NULL THEN w END), 0), 1.0)
+           AS body
+  FROM weighted GROUP BY symbol)
+SELECT symbol, greatest(last * up, last, last * body) AS high,
+       least(last * down, last, last * body) AS low, last AS open, last * body AS close
+FROM model"""
