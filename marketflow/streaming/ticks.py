@@ -77,17 +77,20 @@ def read_rejected_ticks(spark: SparkSession, output: str) -> DataFrame:
 
 def stream_tail(source: DataFrame, parsed: bool = False, sink: str = "console",
                 path: str | None = None, checkpoint: str | None = None,
-                available_now: bool = False, query_name: str | None = None) -> StreamingQuery:
+                available_now: bool = False, query_name: str | None = None,
+                rows_per_batch: int = 1_000_000) -> StreamingQuery:
     """Show every tick message as it arrives, raw or split into ten text fields.
 
-    ``sink="console"`` prints for a person watching the feed; a file format
-    with ``path`` and ``checkpoint`` keeps the tail instead.
+    ``sink="console"`` prints for a person watching the feed, up to
+    ``rows_per_batch`` rows of each micro-batch (the console sink's own
+    default is 20); a file format with ``path`` and ``checkpoint`` keeps the
+    tail instead.
     """
     lines = MSG.decode_messages(source)
     rows = MSG.split_tick_messages(lines) if parsed else lines
     writer = rows.writeStream.outputMode("append").format(sink)
     if sink == "console":
-        writer = writer.option("truncate", "false")
+        writer = writer.option("truncate", "false").option("numRows", str(rows_per_batch))
     if query_name:
         writer = writer.queryName(query_name)
     if path:
