@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -16,9 +15,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
-    # A bar table holds one partition folder per trading day; listing a few
-    # thousand folders on the driver is cheaper than a listing job.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
 
@@ -69,9 +65,10 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder under the shared folder for one job run."""
+    """A fresh, unique path under the shared folder for one job run.
+
+    Nothing is created here: Spark's writers make their own folders, on
+    whichever file system the shared folder is.
+    """
     root = shared_dir(spark)
-    path = f"{root}/marketflow/{purpose}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root}/marketflow/{purpose}/{uuid.uuid4().hex}"
