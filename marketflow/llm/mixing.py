@@ -114,5 +114,5 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1),
 
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What a mix of all sources takes from every document."""
-    return mix_plan(read_table(spark, tables_dir, "documents"))
+    """What a mix of all sources takes from every document, in the order of the mix."""
+    return mix_plan(read_table(spark, tables_dir, "documents")).orderBy("finish_time", "doc_id")
