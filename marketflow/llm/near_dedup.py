@@ -7,7 +7,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow.llm.components import connected_components
@@ -21,16 +21,17 @@ from marketflow.llm.text_arrays import blocks, list_array, mix, ngrams, words
 TREES = 10
 MAX_DEPTH = 8
 NODE_SIZE = 64
-# Tokens for the trees and one-bit tokens for the sketch. Two sets at 0.8
-# differ in 13 of 128 sketch bits on average; over 30 is 5 deviations more.
-SKETCH_BITS = 128
-MAX_DIFFERENT_BITS = 30
+# Tokens for the trees and one-bit tokens for the sketch. Two sets at
+# similarity s differ in each bit with probability (1 - s) / 2. Pairs that
+# differ in more bits than the limit plus 4.5 deviations are not compared.
+SKETCH_BITS = 256
+SKETCH = ["sketch_0", "sketch_1", "sketch_2", "sketch_3"]
 
 _random = np.random.default_rng(11)
 _FACTORS = _random.integers(0, 2**63, SKETCH_BITS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _MASKS = _random.integers(0, 2**63, SKETCH_BITS, dtype=np.uint64)
 SIGNATURES = ("doc_id long, n_shingles long, set_low long, set_high long, tokens array<int>, "
-              "sketch_low long, sketch_high long")
+              + ", ".join(f"{c} long" for c in SKETCH))
 
 
 def row_shingles(column: pa.Array, width: int) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -72,8 +73,8 @@ def _sign(width: int) -> Callable:
                     [batch.column(0).slice(first, len(sets)), pa.array(sizes, type=pa.int64()),
                      pa.array(digest[:, 0].view(np.int64)), pa.array(digest[:, 1].view(np.int64)),
                      list_array(chosen.ravel(), np.arange(len(sets) + 1) * chosen.shape[1], pa.int32()),
-                     pa.array(bits[:, 0]), pa.array(bits[:, 1])],
-                    names=["doc_id", "n_shingles", "set_low", "set_high", "tokens", "sketch_low", "sketch_high"])
+                     *[pa.array(bits[:, k]) for k in range(len(SKETCH))]],
+                    names=["doc_id", "n_shingles", "set_low", "set_high", "tokens", *SKETCH])
     return run
 
 
@@ -95,15 +96,16 @@ def path_nodes(sets: DataFrame) -> DataFrame:
     ``sets`` holds ``doc_id``, ``tokens`` and the sketch. Each tree branches
     by one chosen token; nodes above ``NODE_SIZE`` members branch again by
     the next one. Returns ``path``, ``doc_id``, the sketch, the node's
-    smallest id ``leader`` and whether the node is a ``leaf``.
+    ``leader``, a member picked at random, and whether the node is a ``leaf``.
     """
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
-    sketch = ["sketch_low", "sketch_high"]
+    sketch = ["n_shingles", *SKETCH]
     current = sets.select("doc_id", *sketch, "tokens", tree).select(
         "doc_id", *sketch, "tree", F.xxhash64("tree", F.expr("tokens[tree]")).alias("path"))
     levels = []
     for depth in range(1, MAX_DEPTH + 1):
-        sizes = current.groupBy("path").agg(F.count(F.lit(1)).alias("members"), F.min("doc_id").alias("leader"))
+        sizes = current.groupBy("path").agg(F.count(F.lit(1)).alias("members"),
+                                             F.min_by("doc_id", F.xxhash64("path", "doc_id")).alias("leader"))
         level = written(current.join(sizes.where("members > 1"), "path"), "path-nodes")
         leaf = F.lit(True) if depth == MAX_DEPTH else F.col("members") <= NODE_SIZE
         levels.append(level.select("path", "doc_id", *sketch, "leader", leaf.alias("leaf")))
@@ -116,9 +118,13 @@ def path_nodes(sets: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, levels)
 
 
-def _alike(condition: str) -> F.Column:
-    return F.expr(f"{condition} AND bit_count(x.sketch_low ^ y.sketch_low)"
-                  f" + bit_count(x.sketch_high ^ y.sketch_high) <= {MAX_DIFFERENT_BITS}")
+def _alike(condition: str, percent: int) -> Column:
+    """``condition`` for pairs that set sizes and sketches leave possible."""
+    chance = (1 - percent / 100) / 2
+    limit = SKETCH_BITS * chance + 4.5 * (SKETCH_BITS * chance * (1 - chance)) ** 0.5
+    different = " + ".join(f"bit_count(x.{c} ^ y.{c})" for c in SKETCH)
+    return F.expr(f"{condition} AND 100 * least(x.n_shingles, y.n_shingles) >= "
+                  f"{percent} * greatest(x.n_shingles, y.n_shingles) AND {different} <= {int(limit)}")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -140,7 +146,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     is one shingle.
 
     Documents with equal sets form a class, of which one takes part in the
-    search. Nodes of the trees first link members to the node's smallest id.
+    search. Nodes of the trees first link members to the node's leader.
     Within the leaves, only documents that are not yet connected are compared
     pair by pair, so a large group of near copies never makes all its pairs.
     Every link is confirmed on the full sets.
@@ -155,15 +161,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     texts = docs.selectExpr("CAST(doc_id AS long) AS doc_id", "CAST(text AS string) AS text")
     signed = written(texts.mapInArrow(_sign(width), SIGNATURES), "signatures")
     classes = written(signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_low", "set_high").agg(
-        F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("tokens", "sketch_low", "sketch_high")]),
+        F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", "tokens", *SKETCH)]),
         "set-classes")
     nodes = path_nodes(classes)
     leaves = nodes.where("leaf")
     stars = (nodes.alias("x").join(nodes.where("doc_id = leader").alias("y"),
-                                   _alike("x.path = y.path AND x.doc_id > y.doc_id"))
-             .select(F.col("y.doc_id").alias("a"), F.col("x.doc_id").alias("b")).distinct())
+                                   _alike("x.path = y.path AND x.doc_id <> y.doc_id", percent))
+             .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+             .distinct())
     stars = written(stars, "star-pairs")
-    paired = leaves.alias("x").join(leaves.alias("y"), _alike("x.path = y.path AND x.doc_id <> y.doc_id"),
+    paired = leaves.alias("x").join(leaves.alias("y"), _alike("x.path = y.path AND x.doc_id <> y.doc_id", percent),
                                     "left_semi").select("doc_id")
     wanted = paired.unionByName(stars.select(F.col("a").alias("doc_id"))).unionByName(
         stars.select(F.col("b").alias("doc_id"))).distinct()
@@ -172,9 +179,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     links = written(_confirmed(stars, sets, percent), "star-links")
     groups = connected_components(links)
     labelled = leaves.join(groups, leaves["doc_id"] == groups["node"], "left").select(
-        "path", "doc_id", "sketch_low", "sketch_high", F.coalesce("component", "doc_id").alias("component"))
+        "path", "doc_id", "n_shingles", *SKETCH, F.coalesce("component", "doc_id").alias("component"))
     rest = (labelled.alias("x").join(labelled.alias("y"), _alike(
-        "x.path = y.path AND x.doc_id < y.doc_id AND x.component <> y.component"))
+        "x.path = y.path AND x.doc_id < y.doc_id AND x.component <> y.component", percent))
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
         .join(stars, ["a", "b"], "left_anti"))
     joined = groups.select(F.col("component").alias("a"), F.col("node").alias("b"))
