@@ -42,7 +42,7 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
             for a, b in zip(at[:-1], at[1:], strict=True):
                 grams = ngrams(hashes[a:b], SEED_WORDS)
-                places = minimizers(grams, min(SEED_WINDOW, max(1, len(grams))))
+                places, _ = minimizers(grams, min(SEED_WINDOW, max(1, len(grams))))
                 # One word or seed said over and over gets a second seed that
                 # only other such long runs have.
                 runs = np.concatenate(([0], np.flatnonzero(grams[1:] != grams[:-1]) + 1, [len(grams)]))

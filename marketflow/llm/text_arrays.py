@@ -100,16 +100,18 @@ def list_array(values: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values, type=kind))
 
 
-def minimizers(hashes: np.ndarray, window: int) -> np.ndarray:
+def minimizers(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Places holding the smallest hash of some ``window`` neighbours.
 
+    Also returns the first window that each place is chosen for.
+
     The choice depends only on the window's own values, so equal stretches of
     two texts choose the same places. The first of equal values wins. Fewer
     than ``window`` values have none.
     """
     n = len(hashes) - window + 1
     if n <= 0:
-        return np.zeros(0, dtype=np.int64)
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
     # 32 bits of the hash, then the place: one minimum finds both.
     low = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
     span = 1
@@ -119,4 +121,13 @@ def minimizers(hashes: np.ndarray, window: int) -> np.ndarray:
     if span < window:
         low = np.minimum(low[:n], low[window - span:window - span + n])
     places = (low[:n] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    return places[np.concatenate(([True], places[1:] != places[:-1]))]
+    firsts = np.flatnonzero(np.concatenate(([True], places[1:] != places[:-1])))
+    return places[firsts], firsts
+
+
+def byte_grams(data: np.ndarray, n: int) -> np.ndarray:
+    """Hashes of the ``n``-byte sequences starting at each byte, case kept."""
+    count = max(0, len(data) - n + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * _powers(BASE, len(data)), out=sums[1:])
+    return mix((sums[n:n + count] - sums[:count]) * _powers(BASE_INVERSE, count))
