@@ -89,9 +89,13 @@ def utc_text(ts: str | Column) -> Column:
     so parsing the text gives the instant back.
     """
     t = col_of(ts)
-    shifted = F.to_utc_timestamp(t, F.current_timezone())
-    millis = F.date_format(shifted, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
-    micros = F.date_format(shifted, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
-    return (F.when(t.isNull(), F.lit(None).cast("string"))
-            .when(F.unix_micros(t) % 1000 == 0, millis)
-            .otherwise(micros))
+    micros = F.unix_micros(t)
+    # A clock without a zone has no hours that a zone skips or repeats.
+    seconds = (micros.cast("decimal(24,0)") / 1_000_000).cast("decimal(18,6)")
+    clock = (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+             + F.make_dt_interval(secs=seconds)).cast("string")
+    text = F.concat(F.substring_index(clock, " ", 1), F.lit("T"),
+                    F.substring(F.substring_index(clock, " ", -1), 1, 8), F.lit("."))
+    part = F.lpad(F.pmod(micros, F.lit(1_000_000)).cast("string"), 6, "0")
+    return F.concat(text, F.when(micros % 1000 == 0, F.left(part, F.lit(3))).otherwise(part),
+                    F.lit("Z"))

@@ -52,8 +52,13 @@ def is_number(c: str | Column) -> Column:
     return _only(x, NUMBER_CHARS) & x.try_cast("double").isNotNull()
 
 
+def trimmed(c: str | Column) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.btrim(col_of(c), F.lit(SPACE_CHARS))
+
+
 def is_nan_text(c: str | Column) -> Column:
-    return F.lower(F.btrim(col_of(c), F.lit(SPACE_CHARS))) == "nan"
+    return F.lower(trimmed(c)) == "nan"
 
 
 def parse_double(c: str | Column) -> Column:
@@ -87,7 +92,7 @@ def long_casts(c: str | Column) -> Column:
 
 def parse_bool(c: str | Column) -> Column:
     """true/t/yes/y/1 and false/f/no/n/0 in any case, trimmed; else NULL."""
-    w = F.lower(F.trim(col_of(c)))
+    w = F.lower(trimmed(c))
     return (F.when(w.isin(TRUE_WORDS), F.lit(True))
             .when(w.isin(FALSE_WORDS), F.lit(False)))
 
@@ -100,11 +105,13 @@ def truthy(c: str | Column) -> Column:
 
 def parse_iso_timestamp(c: str | Column) -> Column:
     """Instant of ISO-8601 text; no zone means UTC, a date alone is midnight UTC."""
-    s = F.trim(col_of(c))
+    text = trimmed(c)
+    # Spark reads a time with a zone only if it has seconds.
+    s = F.regexp_replace(text, r"^(.{10}[T ]\d{2}:\d{2})(?!:)", "$1:00")
     with_zone = (F.when(s.rlike(DATE_ONLY_PATTERN), F.concat(s, F.lit("T00:00:00Z")))
                  .when(s.rlike(ZONE_PATTERN), s)
                  .otherwise(F.concat(s, F.lit("Z"))))
-    return F.when(s.rlike(ISO_PATTERN), with_zone.try_cast("timestamp"))
+    return F.when(text.rlike(ISO_PATTERN), with_zone.try_cast("timestamp"))
 
 
 def empty_to_null(c: str | Column) -> Column:

@@ -26,9 +26,9 @@ def scan_lines(lines: DataFrame) -> DataFrame:
     dropped; ``n_fields``, the raw field count, is kept for validation.
     """
     line = F.col("line")
-    data = lines.where((F.trim(line) != "") & (F.trim(line) != F.lit(LANDING_HEADER)))
+    data = lines.where((T.trimmed(line) != "") & (T.trimmed(line) != F.lit(LANDING_HEADER)))
     parts = F.split(line, ",", -1)
-    fields = [F.trim(F.get(parts, i)).alias(name) for i, name in enumerate(BAR_MESSAGE_FIELDS)]
+    fields = [T.trimmed(F.get(parts, i)).alias(name) for i, name in enumerate(BAR_MESSAGE_FIELDS)]
     return data.select("path", "line_no", flush_epoch().alias("flush_epoch"), *fields,
                        field_count(line).alias("n_fields"))
 

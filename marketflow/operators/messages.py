@@ -136,7 +136,7 @@ def parse_bar_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     as numbers or 'nan' (which becomes NULL). Fields are trimmed.
     """
     line = F.col(line_col)
-    raw = {name: F.trim(c) for name, c in
+    raw = {name: T.trimmed(c) for name, c in
            zip(BAR_MESSAGE_FIELDS, [F.get(F.split(line, ",", -1), i)
                                     for i in range(len(BAR_MESSAGE_FIELDS))])}
     ts = T.parse_iso_timestamp(raw["trading_date"])

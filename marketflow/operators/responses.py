@@ -60,13 +60,16 @@ def data_text(body: str | Column = "body") -> Column:
 def outcome(status: str | Column = "status", body: str | Column = "body") -> Column:
     """First matching outcome: rate_limited, http_error, bad_json, no_data, empty, ok."""
     s, b = B.col_of(status), B.col_of(body)
-    keys = F.json_object_keys(b)
-    data = data_text(b)
-    n = F.json_array_length(data)
+    # Inside brackets, a body is one JSON value exactly if one element comes out.
+    values = F.try_parse_json(F.concat(F.lit("["), b, F.lit("]")))
+    one_object = (F.try_variant_get(values, "$[1]", "variant").isNull()
+                  & F.schema_of_variant(F.try_variant_get(values, "$[0]", "variant")).startswith("OBJECT"))
+    data = F.schema_of_variant(F.try_variant_get(values, "$[0].data", "variant"))
+    n = F.when(data.startswith("ARRAY"), F.json_array_length(data_text(b)))
     return (F.when(s == 429, F.lit("rate_limited"))
             .when(s.isNull() | (s != 200), F.lit("http_error"))
-            .when(b.isNull() | keys.isNull(), F.lit("bad_json"))
-            .when(~F.array_contains(keys, "data") | data.isNull(), F.lit("no_data"))
+            .when(~F.coalesce(one_object, F.lit(False)), F.lit("bad_json"))
+            .when(data.isNull() | (data == "VOID"), F.lit("no_data"))
             .when(n.isNull() | (n == 0), F.lit("empty"))
             .otherwise(F.lit("ok")))
 
@@ -124,8 +127,13 @@ def first_record_per_response(flattened: DataFrame) -> DataFrame:
     return flattened.where(F.col("pos") == 0)
 
 
-INTRADAY_ELEMENT = ("struct<p:double,v:bigint,cp:double,rcp:double,ba:double,sa:double,"
-                    "hl:boolean,pcp:double,t:string>")
+def _json_whole(v: Column) -> Column:
+    return F.when(F.schema_of_variant(v).rlike("^(TINYINT|SMALLINT|INT|BIGINT)$"),
+                  F.try_variant_get(v, "$", "bigint"))
+
+
+def _json_boolean(v: Column) -> Column:
+    return F.when(F.schema_of_variant(v) == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
 
 
 def flatten_intraday_responses(responses: DataFrame) -> DataFrame:
@@ -138,14 +146,15 @@ def flatten_intraday_responses(responses: DataFrame) -> DataFrame:
     """
     el = _elements(responses).select(
         "request_id", "symbol", "pos",
-        F.from_json(F.col("element"), INTRADAY_ELEMENT).alias("_e"),
+        F.from_json(F.col("element"), "map<string,variant>").alias("_e"),
         F.from_json(F.col("element"), "struct<hl:string>")["hl"].alias("hl_raw"))
     e = F.col("_e")
     return el.select(
         "request_id", "symbol", F.col("pos").cast("int").alias("pos"),
-        e["p"].alias("price"), e["v"].alias("volume"), e["cp"].alias("cp"),
-        e["rcp"].alias("rcp"), e["ba"].alias("ba"), e["sa"].alias("sa"), e["hl"].alias("hl"),
-        "hl_raw", e["pcp"].alias("pcp"), e["t"].alias("time"))
+        _json_number(e["p"]).alias("price"), _json_whole(e["v"]).alias("volume"),
+        *[_json_number(e[k]).alias(k) for k in ["cp", "rcp", "ba", "sa"]],
+        _json_boolean(e["hl"]).alias("hl"), "hl_raw", _json_number(e["pcp"]).alias("pcp"),
+        _json_text(e["t"]).alias("time"))
 
 
 def response_outcome_summary(daily: DataFrame, intraday: DataFrame) -> DataFrame:

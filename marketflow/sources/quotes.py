@@ -55,7 +55,7 @@ def fetch_responses(requests: DataFrame, transport: Transport, max_attempts: int
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             results = [call(rec) for rec in pdf.to_dict("records")]
-            now = pd.Timestamp(dt.datetime.now(dt.timezone.utc)).tz_localize(None)
+            now = pd.Timestamp(dt.datetime.now(dt.timezone.utc))
             yield pdf.assign(
                 status=pd.array([r[0] for r in results], dtype="Int32"),
                 body=[r[1] for r in results],

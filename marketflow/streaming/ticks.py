@@ -2,7 +2,7 @@
 
 The index job is stateless and append-only. Each micro-batch is read once
 and written once: valid ticks become JSON documents and invalid messages
-JSON rejects holding their raw line, both under ``batch_id=<n>/kind=...``.
+JSON rejects holding their raw line, both under ``query_id=<id>/batch_id=<n>/kind=...``.
 The batch folder is overwritten, so a micro-batch replayed after a failure
 replaces its own output instead of adding to it, and with the checkpoint
 every message lands exactly once.
@@ -19,6 +19,8 @@ from ..schemas import TICK_FIELDS
 
 DOC_FIELDS = ["partition", "offset", *TICK_FIELDS]
 DOCUMENT, REJECT = "document", "reject"
+# The console sink prints 20 rows unless told a number; this is its largest.
+MAX_ROWS = 2**31 - 1
 
 
 def index_rows(messages: DataFrame) -> DataFrame:
@@ -34,9 +36,15 @@ def index_rows(messages: DataFrame) -> DataFrame:
 
 
 def index_batch(batch: DataFrame, batch_id: int, output: str) -> None:
-    """Write one micro-batch under ``<output>/batch_id=<n>``, replacing any earlier try."""
+    """Write one micro-batch, replacing any earlier try of it.
+
+    The folder is ``<output>/query_id=<id>/batch_id=<n>``. The id belongs to
+    the checkpoint, so a run with a new checkpoint, whose batches start at 0
+    again, leaves the documents of earlier ones alone.
+    """
+    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
     (index_rows(batch).write.mode("overwrite").partitionBy("kind")
-     .text(f"{output}/batch_id={batch_id}"))
+     .text(f"{output}/query_id={query}/batch_id={batch_id}"))
 
 
 def stream_index_ticks(source: DataFrame, output: str, checkpoint: str,
@@ -57,7 +65,7 @@ def stream_index_ticks(source: DataFrame, output: str, checkpoint: str,
 
 
 def _kind(spark: SparkSession, output: str, kind: str, schema: str) -> DataFrame:
-    return (spark.read.schema(f"{schema}, batch_id INT, kind STRING").json(output)
+    return (spark.read.schema(f"{schema}, query_id STRING, batch_id INT, kind STRING").json(output)
             .where(F.col("kind") == kind))
 
 
@@ -77,20 +85,20 @@ def read_rejected_ticks(spark: SparkSession, output: str) -> DataFrame:
 
 def stream_tail(source: DataFrame, parsed: bool = False, sink: str = "console",
                 path: str | None = None, checkpoint: str | None = None,
-                available_now: bool = False, query_name: str | None = None,
-                rows_per_batch: int = 1_000_000) -> StreamingQuery:
+                available_now: bool = False, query_name: str | None = None) -> StreamingQuery:
     """Show every tick message as it arrives, raw or split into ten text fields.
 
-    ``sink="console"`` prints for a person watching the feed, up to
-    ``rows_per_batch`` rows of each micro-batch (the console sink's own
-    default is 20); a file format with ``path`` and ``checkpoint`` keeps the
+    ``sink="console"`` prints every row for a person watching the feed. Rows
+    pass through the driver, so bound the micro-batch at the source
+    (``maxOffsetsPerTrigger`` or ``maxFilesPerTrigger``), which delays rows
+    and drops none; a file format with ``path`` and ``checkpoint`` keeps the
     tail instead.
     """
     lines = MSG.decode_messages(source)
     rows = MSG.split_tick_messages(lines) if parsed else lines
     writer = rows.writeStream.outputMode("append").format(sink)
     if sink == "console":
-        writer = writer.option("truncate", "false").option("numRows", str(rows_per_batch))
+        writer = writer.option("truncate", "false").option("numRows", str(MAX_ROWS))
     if query_name:
         writer = writer.queryName(query_name)
     if path:
