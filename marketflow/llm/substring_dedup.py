@@ -123,7 +123,9 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     strings.append(p["piece"][at:at + LENGTH])
                     places.append((p["first"]["doc_id"], p["first"]["start"] + at, k))
             repeated: list[list[int]] = [[] for _ in pieces]
-            for group in sorted_groups(strings):
+            # A lone piece repeats something only if it repeats itself.
+            alone = len(pieces) == 1 and len(set(strings)) == len(strings)
+            for group in [] if alone else sorted_groups(strings):
                 if len(group) > 1:
                     for _, start, k in sorted(places[row] for row in group)[1:]:
                         repeated[k].append(start)
