@@ -178,10 +178,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                    "shingle-sets")
     links = written(_confirmed(stars, sets, percent), "star-links")
     groups = connected_components(links)
-    labelled = leaves.join(groups, leaves["doc_id"] == groups["node"], "left").select(
-        "path", "doc_id", "n_shingles", *SKETCH, F.coalesce("component", "doc_id").alias("component"))
+    # Documents may share a leaf in several trees; the first one compares them.
+    paths = leaves.groupBy("doc_id").agg(F.collect_list("path").alias("paths"),
+                                         *[F.first(c).alias(c) for c in ("n_shingles", *SKETCH)])
+    labelled = paths.join(groups, paths["doc_id"] == groups["node"], "left").select(
+        F.explode("paths").alias("path"), "paths", "doc_id", "n_shingles", *SKETCH,
+        F.coalesce("component", "doc_id").alias("component"))
     rest = (labelled.alias("x").join(labelled.alias("y"), _alike(
-        "x.path = y.path AND x.doc_id < y.doc_id AND x.component <> y.component", percent))
+        "x.path = y.path AND x.doc_id < y.doc_id AND x.component <> y.component", percent)
+        & F.expr("x.path = array_min(array_intersect(x.paths, y.paths))"))
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
         .join(stars, ["a", "b"], "left_anti"))
     joined = groups.select(F.col("component").alias("a"), F.col("node").alias("b"))
