@@ -25,11 +25,15 @@ NODE_SIZE = 64
 # similarity s differ in each bit with probability (1 - s) / 2. Pairs that
 # differ in more bits than the limit plus 4.5 deviations are not compared.
 SKETCH_BITS = 256
-SKETCH = ["sketch_0", "sketch_1", "sketch_2", "sketch_3"]
+SKETCH = [f"sketch_{k}" for k in range(SKETCH_BITS // 64)]
+# A longer sketch, made only for documents that have a candidate, tells apart
+# the many documents of a leaf that are somewhat alike.
+LONG_BITS = 1024
+LONG_SKETCH = [f"long_{k}" for k in range(LONG_BITS // 64)]
 
 _random = np.random.default_rng(11)
-_FACTORS = _random.integers(0, 2**63, SKETCH_BITS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_MASKS = _random.integers(0, 2**63, SKETCH_BITS, dtype=np.uint64)
+_FACTORS = _random.integers(0, 2**63, LONG_BITS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_MASKS = _random.integers(0, 2**63, LONG_BITS, dtype=np.uint64)
 SIGNATURES = ("doc_id long, n_shingles long, set_low long, set_high long, tokens array<int>, "
               + ", ".join(f"{c} long" for c in SKETCH))
 
@@ -50,6 +54,20 @@ def row_shingles(column: pa.Array, width: int) -> Iterator[tuple[int, list[np.nd
         yield first, out
 
 
+def _lowest(hashes: np.ndarray, starts: np.ndarray, count: int) -> np.ndarray:
+    """``count`` minwise tokens of each set; the sets lie one after the other."""
+    out = np.zeros((len(starts), count), dtype=np.uint64)
+    for k in range(count if len(starts) else 0):
+        out[:, k] = np.minimum.reduceat((hashes ^ _MASKS[k]) * _FACTORS[k], starts)
+    return mix(out)
+
+
+def _bits(tokens: np.ndarray) -> list[pa.Array]:
+    """The last bit of every token, 64 to a column."""
+    packed = np.packbits((tokens & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
+    return [pa.array(column) for column in packed.T]
+
+
 def _sign(width: int) -> Callable:
     """Set size, digest, branching tokens and sketch of every document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,34 +77,33 @@ def _sign(width: int) -> Callable:
                 full = sizes > 0
                 flat = np.concatenate(sets)
                 starts = (np.cumsum(sizes) - sizes)[full]
-                lowest = np.zeros((len(sets), SKETCH_BITS), dtype=np.uint64)
+                tokens = np.zeros((len(sets), SKETCH_BITS), dtype=np.uint64)
+                tokens[full] = _lowest(flat, starts, SKETCH_BITS)
                 digest = np.zeros((len(sets), 2), dtype=np.uint64)
                 if len(flat):
-                    for k in range(SKETCH_BITS):
-                        lowest[full, k] = np.minimum.reduceat((flat ^ _MASKS[k]) * _FACTORS[k], starts)
                     digest[full, 0] = np.add.reduceat(flat, starts)
                     digest[full, 1] = np.add.reduceat(mix(flat), starts)
-                tokens = mix(lowest)
-                bits = np.packbits((tokens & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
                 chosen = (tokens[:, :TREES * MAX_DEPTH] >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(sets)), pa.array(sizes, type=pa.int64()),
                      pa.array(digest[:, 0].view(np.int64)), pa.array(digest[:, 1].view(np.int64)),
                      list_array(chosen.ravel(), np.arange(len(sets) + 1) * chosen.shape[1], pa.int32()),
-                     *[pa.array(bits[:, k]) for k in range(len(SKETCH))]],
+                     *_bits(tokens)],
                     names=["doc_id", "n_shingles", "set_low", "set_high", "tokens", *SKETCH])
     return run
 
 
 def _full_sets(width: int) -> Callable:
+    """All shingles and the long sketch of documents that have some."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, sets in row_shingles(batch.column(1), width):
                 offsets = np.concatenate(([0], np.cumsum([len(s) for s in sets])))
+                flat = np.concatenate(sets)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(sets)),
-                     list_array(np.concatenate(sets).view(np.int64), offsets, pa.int64())],
-                    names=["doc_id", "shingles"])
+                    [batch.column(0).slice(first, len(sets)), list_array(flat.view(np.int64), offsets, pa.int64()),
+                     *_bits(_lowest(flat, offsets[:-1], LONG_BITS))],
+                    names=["doc_id", "shingles", *LONG_SKETCH])
     return run
 
 
@@ -118,11 +135,12 @@ def path_nodes(sets: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, levels)
 
 
-def _alike(condition: str, percent: int) -> Column:
+def _alike(condition: str, percent: int, sketch: list[str] = SKETCH) -> Column:
     """``condition`` for pairs that set sizes and sketches leave possible."""
+    bits = 64 * len(sketch)
     chance = (1 - percent / 100) / 2
-    limit = SKETCH_BITS * chance + 4.5 * (SKETCH_BITS * chance * (1 - chance)) ** 0.5
-    different = " + ".join(f"bit_count(x.{c} ^ y.{c})" for c in SKETCH)
+    limit = bits * chance + 4.5 * (bits * chance * (1 - chance)) ** 0.5
+    different = " + ".join(f"bit_count(x.{c} ^ y.{c})" for c in sketch)
     return F.expr(f"{condition} AND 100 * least(x.n_shingles, y.n_shingles) >= "
                   f"{percent} * greatest(x.n_shingles, y.n_shingles) AND {different} <= {int(limit)}")
 
@@ -174,18 +192,21 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                                     "left_semi").select("doc_id")
     wanted = paired.unionByName(stars.select(F.col("a").alias("doc_id"))).unionByName(
         stars.select(F.col("b").alias("doc_id"))).distinct()
-    sets = written(texts.join(wanted, "doc_id").mapInArrow(_full_sets(width), "doc_id long, shingles array<long>"),
-                   "shingle-sets")
+    sets = written(texts.join(wanted, "doc_id").mapInArrow(
+        _full_sets(width), ", ".join(["doc_id long", "shingles array<long>", *[f"{c} long" for c in LONG_SKETCH]])),
+        "shingle-sets")
     links = written(_confirmed(stars, sets, percent), "star-links")
     groups = connected_components(links)
     # Documents may share a leaf in several trees; the first one compares them.
     paths = leaves.groupBy("doc_id").agg(F.collect_list("path").alias("paths"),
-                                         *[F.first(c).alias(c) for c in ("n_shingles", *SKETCH)])
-    labelled = paths.join(groups, paths["doc_id"] == groups["node"], "left").select(
-        F.explode("paths").alias("path"), "paths", "doc_id", "n_shingles", *SKETCH,
+                                         F.first("n_shingles").alias("n_shingles"))
+    labelled = paths.join(sets.select("doc_id", *LONG_SKETCH), "doc_id").join(
+        groups, F.col("doc_id") == F.col("node"), "left").select(
+        F.explode("paths").alias("path"), "paths", "doc_id", "n_shingles", *LONG_SKETCH,
         F.coalesce("component", "doc_id").alias("component"))
     rest = (labelled.alias("x").join(labelled.alias("y"), _alike(
-        "x.path = y.path AND x.doc_id < y.doc_id AND x.component <> y.component", percent)
+        "x.path = y.path AND x.doc_id < y.doc_id AND x.component <> y.component", percent,
+        LONG_SKETCH)
         & F.expr("x.path = array_min(array_intersect(x.paths, y.paths))"))
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
         .join(stars, ["a", "b"], "left_anti"))
