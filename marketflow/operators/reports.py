@@ -5,9 +5,10 @@ Every report takes the bar DataFrame first. Day reports keep bars whose
 exactly. Rankings break ties on ``symbol`` then ``trading_date`` and put
 NULL (and NaN) values last, so results are deterministic.
 
-Top-N rankings are written as ``row_number() <= n`` over a window; Spark
-turns that into a per-partition group limit before the shuffle, so only
-``n`` rows per task move, never the whole day or history.
+Top-N rankings within groups are written as ``row_number() <= n`` over a
+window, which Spark turns into a group limit before the shuffle. A ranking
+of all rows sorts and limits first. Either way only ``n`` rows per task
+move, never the whole day or history.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ def tie_break() -> list[Column]:
 def ranked(df: DataFrame, order: list[Column], n: int,
            partition: list[str | Column] | None = None) -> DataFrame:
     """Rows numbered 1..n by ``order`` within each partition group."""
+    if not partition:
+        df = df.orderBy(*order).limit(n)
     w = Window.partitionBy(*(partition or [])).orderBy(*order)
     return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
 

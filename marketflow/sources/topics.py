@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from ..schemas import TOPIC_SCHEMA
 
-# Offsets of a folder topic: the publish number above bit 48, Spark's
-# monotonically increasing id (unique within one publish; it holds the task
-# index above bit 33) below. That allows 32,768 publishes per topic folder
-# and 32,768 tasks per publish; offsets increase but are not dense.
-BATCH_SHIFT = 48
+# A folder topic has one partition per writing task. Offsets hold the publish
+# number above bit 33 and the row's number within its task below, the low bits
+# of Spark's monotonically increasing id. They increase but are not dense.
+BATCH_SHIFT = 33
 
 
 def _fs(spark: SparkSession, path: str):
@@ -37,7 +36,7 @@ def _next_batch(spark: SparkSession, folder: str) -> int:
 
 
 def topic_publish(messages: DataFrame, topic: str, *, servers: str | None = None,
-                  root: str | None = None, partitions: int = 3,
+                  root: str | None = None,
                   options: dict[str, str] | None = None) -> None:
     """Append every row's ``value`` (bytes or text) to ``topic`` as an unkeyed message.
 
@@ -59,8 +58,9 @@ def topic_publish(messages: DataFrame, topic: str, *, servers: str | None = None
     batch = _next_batch(messages.sparkSession, folder)
     rows = values.select(
         "key", "value", F.lit(topic).alias("topic"),
-        F.pmod(F.spark_partition_id(), F.lit(partitions)).cast("int").alias("partition"),
-        (F.lit(batch << BATCH_SHIFT) + F.monotonically_increasing_id()).alias("offset"),
+        F.spark_partition_id().alias("partition"),
+        (F.lit(batch << BATCH_SHIFT).cast("long") + F.monotonically_increasing_id()
+         .bitwiseAND(F.lit((1 << BATCH_SHIFT) - 1))).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).cast("int").alias("timestampType"))
     rows.write.mode("append").parquet(f"{folder}/batch={batch}")
@@ -93,7 +93,7 @@ def topic_source(spark: SparkSession, topic: str, *, servers: str | None = None,
 
     Offline, ``path`` is a folder of Parquet files with those columns
     (optionally filtered by ``glob``); every file present or added later is
-    delivered once.
+    delivered once. A folder can only be read from the earliest offset.
     """
     if servers:
         reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
@@ -101,9 +101,9 @@ def topic_source(spark: SparkSession, topic: str, *, servers: str | None = None,
         for k, v in (options or {}).items():
             reader = reader.option(k, v)
         return reader.load().select(*TOPIC_SCHEMA.fieldNames())
+    if starting_offsets != "earliest":
+        raise ValueError("a topic folder is delivered from the earliest offset only")
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if starting_offsets == "latest":
-        reader = reader.option("latestFirst", "true")
     return _folder_reader(reader, path, glob).select(*TOPIC_SCHEMA.fieldNames())

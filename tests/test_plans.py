@@ -36,6 +36,11 @@ def test_day_top_k_is_take_ordered(spark, sf001):
     assert "Exchange" not in text
 
 
+def test_a_long_day_board_is_limited_in_every_task(spark, sf001):
+    text = formatted(reports.top_gainers(spark, sf001, n=5000))
+    assert "TakeOrderedAndProject" in text
+
+
 def test_all_days_boards_limit_before_shuffle(spark, sf001):
     text = formatted(reports.leaders_history(spark, sf001))
     assert "WindowGroupLimit" in text and "Partial" in text

@@ -6,11 +6,12 @@ import glob
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketflow.functions.bars import utc_day
 from marketflow.operators import messages as MSG
-from marketflow.schemas import TOPIC_SCHEMA
+from marketflow.schemas import LANDING_HEADER, TOPIC_SCHEMA
 from marketflow.sources import topics as TOP
 from marketflow.sources.tables import read_table
 from marketflow.streaming import landing as LAND
@@ -127,3 +128,29 @@ def test_landing_keeps_empty_null_and_quoted_messages(spark):
     lines = sorted((r["line"] for r in LAND.read_landed(spark, os.path.join(base, "landing"))
                     .collect()), key=lambda x: (x is None, x or ""))
     assert lines == ["", "AAA,1,2,0.5,1.5,10,2025-01-06", 'say "hi", \\N?', None]
+
+
+def test_archived_values_read_back_exactly(spark):
+    # Made-up messages that look like markers, headers or several lines.
+    values = [None, "", " ", "\t", "N", "\\N", "\\", '""', '"a,b"', "a\nb", "a\r\nb", "a\r", "\x00", "\x01x",
+              "+ %41 é\n", "a\\nb", " padded ", "AAA,1,2,1,2,5,2025-01-06", LANDING_HEADER, LANDING_HEADER]
+    base = tempfile.mkdtemp(prefix="land-exact-")
+    source, root, ck = (os.path.join(base, p) for p in ("topic", "landing", "ck"))
+    TOP.topic_publish(spark.createDataFrame([(v,) for v in values], "value string"), "bars", root=source)
+    run(LAND.stream_land_bars(TOP.topic_source(spark, "bars", path=source), root, ck, available_now=True))
+    landed = [r.line for r in LAND.read_landed(spark, root).collect()]
+    assert sorted(landed, key=repr) == sorted(values, key=repr)
+
+
+def test_topic_folder_offsets_are_unique_over_publishes_and_tasks(spark):
+    root = tempfile.mkdtemp(prefix="topic-offsets-")
+    for _ in range(2):
+        TOP.topic_publish(spark.range(0, 1000, 1, 50).selectExpr("CAST(id AS string) AS value"), "t", root=root)
+    rows = TOP.read_topic(spark, "t", path=root)
+    assert rows.count() == rows.select("partition", "offset").distinct().count() == 2000
+    assert rows.selectExpr("max(offset) < (2L << 33)").first()[0]
+
+
+def test_topic_folder_refuses_the_latest_offset(spark):
+    with pytest.raises(ValueError):
+        TOP.topic_source(spark, "t", path="unused", starting_offsets="latest")
