@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import messages as MSG
 from ..operators import quality as Q
 from ..operators import responses as RESP
+from ..operators import tick_history as TH
 from ..sources.tables import bar_table_scan, read_table, table_path
 
 
@@ -63,3 +64,9 @@ def encode_tick_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tick_feed_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per tick symbol, the feed's message, reject, repeat, volume and price counts."""
     return Q.tick_feed_summary(_ticks(spark, tables_dir))
+
+
+def intraday_tick_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First, last, high and low tick price and volume per symbol and trading day."""
+    ticks = TH.tick_days(_ticks(spark, tables_dir), read_table(spark, tables_dir, "tick_dates"))
+    return TH.intraday_history(ticks)

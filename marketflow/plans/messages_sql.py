@@ -55,3 +55,14 @@ SELECT symbol, count(*) AS messages,
   min(CASE WHEN is_valid THEN price END) AS low_price,
   max(CASE WHEN is_valid THEN price END) AS high_price
 FROM with_value GROUP BY symbol"""
+
+INTRADAY_TICK_HISTORY_SQL = f"""WITH typed AS ({TYPE_TICKS_SQL}),
+sent AS (SELECT DISTINCT "partition", "offset", timestamp FROM tick_messages),
+days AS (SELECT DISTINCT "partition", "offset", trade_date AS day FROM tick_dates),
+ticks AS (SELECT typed.*, sent.timestamp, days.day FROM typed JOIN sent USING ("partition", "offset")
+  LEFT JOIN days USING ("partition", "offset") WHERE is_valid)
+SELECT symbol, day, count(*) AS ticks, CAST(sum(volume) AS BIGINT) AS volume,
+  first(price ORDER BY time, timestamp, "partition", "offset") FILTER (WHERE price IS NOT NULL) AS first_price,
+  last(price ORDER BY time, timestamp, "partition", "offset") FILTER (WHERE price IS NOT NULL) AS last_price,
+  max(price) AS high_price, min(price) AS low_price
+FROM ticks GROUP BY symbol, day"""

@@ -10,7 +10,8 @@ import duckdb
 import pandas as pd
 
 TABLES = ["ticker_lines", "daily_responses", "intraday_responses", "bar_messages",
-          "tick_messages", "landed_lines", "bar_store", "price_predictions"]
+          "tick_messages", "landed_lines", "bar_store", "price_predictions",
+          "tick_dates"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
