@@ -1,13 +1,15 @@
 """Bar-table and predicted-price jobs, taking ``(spark, tables_dir)``.
 
-The write jobs build their table in a fresh folder under the shared
-checkpoint folder: the table is created from the stored ``bar_store``
-snapshot, the load is merged in, and the table is read back. Rejected
-input is quarantined next to it under ``rejects/``.
+The load jobs leave the stored ``bar_store`` as it is. They write the days
+that a load changes to a fresh folder under the shared checkpoint folder and
+return the stored table with those days replaced. Rejected input is
+quarantined next to them under ``rejects/``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,64 +20,73 @@ from ..operators import messages as MSG
 from ..operators import responses as RESP
 from ..functions.text import decode_utf8
 from ..schemas import BAR_KEY
-from ..session import new_run_dir
+from ..session import new_run_dir, written
 from ..sources import bar_store as S
 from ..sources.landing import write_rejects
 from ..sources.tables import bar_table_scan, read_table, table_path
 from .reports import latest_day
 
 VALUE_ORDER = ["open", "high", "low", "close", "volume"]
+BAR_VALUES = ["high", "low", "open", "close", "volume"]
 
 
 # ---- reusable load steps (take DataFrames and a table path) ---------------
 
 def load_landing_lines(spark: SparkSession, lines: DataFrame, table: str,
-                       rejects: str | None = None) -> DataFrame:
+                       rejects: str | None = None, stored: DataFrame | None = None) -> DataFrame:
     """Upsert the bars of landing lines into the bar table at ``table``.
 
     Lines that are not bars are quarantined with path and line number.
     Among incoming bars of a key the greatest flush epoch wins, then the
-    greatest (open, high, low, close, volume). Returns the quarantined rows.
+    greatest (open, high, low, close, volume). ``stored`` is as in
+    ``upsert_bars``. Returns the quarantined rows.
     """
-    parsed = L.landing_bars(lines)
+    parsed = written(L.landing_bars(lines), "parsed-lines")
     bad = parsed.where(~F.col("is_bar")).select("path", "line_no", "flush_epoch")
     if rejects:
         write_rejects(bad, rejects)
-    good = parsed.where(F.col("is_bar"))
-    winners = K.latest_per_key(good, BAR_KEY, ["flush_epoch", *VALUE_ORDER],
-                               ["high", "low", "open", "close", "volume"])
-    S.upsert_bars(spark, winners, table)
+    winners = K.latest_per_key(parsed.where(F.col("is_bar")), BAR_KEY, ["flush_epoch", *VALUE_ORDER],
+                               BAR_VALUES)
+    S.upsert_bars(spark, winners, table, stored)
     return bad
 
 
+def message_bars(messages: DataFrame) -> DataFrame:
+    """Bar-topic messages as typed bars with ``is_bar``; ``line`` is kept for the others."""
+    lines = messages.select("partition", "offset", "timestamp", decode_utf8("value").alias("line"))
+    return MSG.parse_bar_lines(lines).withColumn("line", F.when(~F.col("is_bar"), F.col("line")))
+
+
+def latest_message_bars(parsed: DataFrame) -> DataFrame:
+    """One bar per key: the latest message's, then the greater partition's, then offset's."""
+    return K.latest_per_key(parsed.where(F.col("is_bar")), BAR_KEY, ["timestamp", "partition", "offset"],
+                            BAR_VALUES)
+
+
 def load_bar_messages(spark: SparkSession, messages: DataFrame, table: str,
-                      rejects: str | None = None) -> DataFrame:
+                      rejects: str | None = None, stored: DataFrame | None = None) -> DataFrame:
     """Upsert bars decoded from bar-topic messages into the table at ``table``.
 
     Unparsable messages are quarantined with partition, offset and line.
     Among incoming bars of a key the latest message timestamp wins, then
-    the greater partition, then the greater offset.
+    the greater partition, then the greater offset. ``stored`` is as in
+    ``upsert_bars``.
     """
-    lines = messages.select("partition", "offset", "timestamp",
-                            decode_utf8("value").alias("line"))
-    parsed = MSG.parse_bar_lines(lines)
+    parsed = written(message_bars(messages), "parsed-messages")
     bad = parsed.where(~F.col("is_bar")).select("partition", "offset", "line")
     if rejects:
         write_rejects(bad, rejects)
-    winners = K.latest_per_key(parsed.where(F.col("is_bar")), BAR_KEY,
-                               ["timestamp", "partition", "offset"],
-                               ["high", "low", "open", "close", "volume"])
-    S.upsert_bars(spark, winners, table)
+    S.upsert_bars(spark, latest_message_bars(parsed), table, stored)
     return bad
 
 
 def load_daily_responses(spark: SparkSession, responses: DataFrame, table: str,
-                         rejects: str | None = None) -> DataFrame:
+                         rejects: str | None = None, stored: DataFrame | None = None) -> DataFrame:
     """Upsert every day of every usable daily response into the bar table.
 
     Non-ok responses are quarantined with their outcome. Among incoming
     bars of a key, the latest fetch wins, then the greater request_id,
-    then the smaller position.
+    then the smaller position. ``stored`` is as in ``upsert_bars``.
     """
     triaged = RESP.triage_responses(responses)
     bad = triaged.where(F.col("outcome") != "ok").select("request_id", "symbol", "status",
@@ -85,19 +96,25 @@ def load_daily_responses(spark: SparkSession, responses: DataFrame, table: str,
     flat = RESP.flatten_daily_responses(responses, keep=["fetched_at"])
     incoming = flat.where(F.col("trading_date").isNotNull())
     winners = K.latest_per_key(incoming, BAR_KEY,
-                               ["fetched_at", "request_id", -F.col("pos")],
-                               ["high", "low", "open", "close", "volume"])
-    S.upsert_bars(spark, winners, table)
+                               ["fetched_at", "request_id", -F.col("pos")], BAR_VALUES)
+    S.upsert_bars(spark, written(winners, "fetched-bars"), table, stored)
     return bad
 
 
 # ---- jobs over the stored tables -----------------------------------------
 
-def _seeded_table(spark: SparkSession, tables_dir: str, purpose: str) -> tuple[str, str]:
-    run = new_run_dir(spark, purpose)
-    table = f"{run}/bar_table"
-    S.create_bar_table(spark, table, bar_table_scan(spark, table_path(tables_dir, "bar_store")))
-    return table, f"{run}/rejects"
+def _loaded(spark: SparkSession, tables_dir: str, source: str, load: Callable) -> DataFrame:
+    """The stored bar table after ``load`` has merged the table ``source`` into it."""
+    run = new_run_dir(spark, f"load-{source}")
+    stored = bar_table_scan(spark, table_path(tables_dir, "bar_store"))
+    load(spark, read_table(spark, tables_dir, source), f"{run}/changed_days", f"{run}/rejects", stored)
+    return S.with_changed_days(stored, S.read_bar_table(spark, f"{run}/changed_days"))
+
+
+def current_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored bars with those of the bar topic merged in, nothing written."""
+    bars = latest_message_bars(message_bars(read_table(spark, tables_dir, "bar_messages")))
+    return K.merge_keyed(bar_table_scan(spark, table_path(tables_dir, "bar_store")), bars, BAR_KEY)
 
 
 def landing_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,24 +129,17 @@ def normalize_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch load: landing lines into the bar table; returns the table after the load."""
-    table, rejects = _seeded_table(spark, tables_dir, "load_bars")
-    load_landing_lines(spark, read_table(spark, tables_dir, "landed_lines"), table, rejects)
-    return bar_table_scan(spark, table)
+    return _loaded(spark, tables_dir, "landed_lines", load_landing_lines)
 
 
 def bar_table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bar-topic messages merged into the bar table; returns the table after the merge."""
-    table, rejects = _seeded_table(spark, tables_dir, "bar_table_upsert")
-    load_bar_messages(spark, read_table(spark, tables_dir, "bar_messages"), table, rejects)
-    return bar_table_scan(spark, table)
+    return _loaded(spark, tables_dir, "bar_messages", load_bar_messages)
 
 
 def refresh_bars_from_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every day of the fetched daily responses merged into the bar table."""
-    table, rejects = _seeded_table(spark, tables_dir, "refresh_bars")
-    load_daily_responses(spark, read_table(spark, tables_dir, "daily_responses"), table,
-                         rejects)
-    return bar_table_scan(spark, table)
+    return _loaded(spark, tables_dir, "daily_responses", load_daily_responses)
 
 
 def latest_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,7 +156,6 @@ def predicted_price_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.read_predictions(spark, path)
 
 
-
 def next_day_price_forecast(spark: SparkSession, tables_dir: str,
                             half_life_days: float = 20.0) -> DataFrame:
     """Forecast every symbol's next bar and hold it in the predicted-price table."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC days and adaptive execution.
 DEFAULT_CONF = {
@@ -72,3 +72,14 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """
     root = shared_dir(spark)
     return f"{root}/marketflow/{purpose}/{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to a fresh run folder and read back.
+
+    Later steps reread the files, whichever executors are lost, and nothing
+    upstream runs twice.
+    """
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

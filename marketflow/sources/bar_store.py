@@ -32,19 +32,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _day_rows(bars: DataFrame) -> DataFrame:
-    """Bars with ``trade_day``, hash-partitioned by day, sorted within.
-
-    One writer task per day gives one file per day. A day cannot be a hot
-    group: it holds at most a bar or two per symbol, so it is bounded by
-    the symbol universe, a 1/days share of the table. Hash partitioning
-    reads the incoming rows once; range partitioning would first sample
-    them, running the whole merge twice. The partition count is explicit
-    (the session's shuffle partitions), so days are written in parallel
-    rather than coalesced into one task that writes every day's file.
+    """Bars with ``trade_day``, gathered by day and sorted within each task.
+
+    Adaptive execution sizes the tasks after the shuffle: small days share
+    one, and a day above the advisory partition size is split among several,
+    so a load of a single large day is not left to one writer.
     """
-    n = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (bars.select(*BAR_COLUMNS, B.utc_day("trading_date").alias("trade_day"))
-            .repartition(n, "trade_day")
+            .hint("rebalance", F.col("trade_day"))
             .sortWithinPartitions("trade_day", "symbol", F.col("trading_date").desc()))
 
 
@@ -81,29 +76,46 @@ def read_bar_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMA).parquet(path)
 
 
-def upsert_bars(spark: SparkSession, incoming: DataFrame, path: str) -> None:
+def upsert_bars(spark: SparkSession, incoming: DataFrame, path: str,
+                stored: DataFrame | None = None) -> None:
     """Merge ``incoming`` (one row per key) into the bar table at ``path``.
 
     Each incoming bar replaces the stored bar of its key; stored bars of
     other keys stay. Only the days that receive bars are rewritten.
+
+    With ``stored``, bars are merged onto that table instead, and ``path``
+    receives the changed days only; ``with_changed_days`` puts both together.
     """
-    if not _exists(spark, path):
+    if stored is None and not _exists(spark, path):
         create_bar_table(spark, path)
     winners = incoming.select(*BAR_COLUMNS).where(
         F.col("symbol").isNotNull() & F.col("trading_date").isNotNull())
-    merged = merge_keyed(stored_days(spark, path, winners), winners, BAR_KEY)
-    _write_days(merged, path)
+    before = read_bar_table(spark, path) if stored is None else stored
+    _write_days(merge_keyed(stored_days(before, winners), winners, BAR_KEY), path)
+
 
+def _with_day(bars: DataFrame) -> DataFrame:
+    """Bars with ``trade_day``: the partition column, where there is one."""
+    if "trade_day" in bars.columns:
+        return bars
+    return bars.withColumn("trade_day", B.utc_day("trading_date"))
 
-def stored_days(spark: SparkSession, path: str, bars: DataFrame) -> DataFrame:
+
+def stored_days(stored: DataFrame, bars: DataFrame) -> DataFrame:
     """Stored bars of the days that ``bars`` fall on.
 
-    A semi-join on ``trade_day``; dynamic partition pruning turns it into
-    a partition filter, so other days' files are not read.
+    A semi-join on ``trade_day``; in a partitioned table, dynamic partition
+    pruning turns it into a partition filter, so other days are not read.
     """
     touched = bars.select(B.utc_day("trading_date").alias("trade_day")).distinct()
-    return read_bar_table(spark, path).join(touched, "trade_day", "left_semi").select(
-        *BAR_COLUMNS)
+    return _with_day(stored).join(touched, "trade_day", "left_semi").select(*BAR_COLUMNS)
+
+
+def with_changed_days(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """``stored`` with the days that ``changed`` holds taken from there."""
+    days = changed.select("trade_day").distinct()
+    rest = _with_day(stored).join(days, "trade_day", "left_anti")
+    return rest.select(*BAR_COLUMNS).unionByName(changed.select(*BAR_COLUMNS))
 
 
 # Symbol buckets of the predicted-price table.

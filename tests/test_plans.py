@@ -78,7 +78,7 @@ def test_upsert_reads_only_touched_days(spark, sf001):
     table = os.path.join(tempfile.mkdtemp(prefix="plan-"), "bars")
     S.create_bar_table(spark, table, bar_table_scan(spark, f"{sf001}/bar_store.parquet"))
     incoming = landing_bars(read_table(spark, sf001, "landed_lines")).where("is_bar")
-    text = formatted(S.stored_days(spark, table, incoming))
+    text = formatted(S.stored_days(S.read_bar_table(spark, table), incoming))
     assert "PartitionFilters: [isnotnull(trade_day" in text
     assert "dynamicpruningexpression(trade_day" in text
 

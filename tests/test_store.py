@@ -52,6 +52,42 @@ def test_upsert_is_idempotent_and_rewrites_only_touched_days(spark):
             assert now[day] == files, day
 
 
+def test_a_load_writes_only_the_days_that_receive_bars(spark):
+    stored = golden_bars(spark)
+    changed = [("AAA", "2025-01-06", 100, 120, 90, 115, 12345), ("FFF", "2025-01-06", 5, 6, 4, 5, 10)]
+    path = os.path.join(tempfile.mkdtemp(prefix="changed-"), "days")
+    S.upsert_bars(spark, golden_bars(spark, changed), path, stored)
+    assert list(day_files(path)) == ["trade_day=2025-01-06"]
+    table = os.path.join(tempfile.mkdtemp(prefix="bars-"), "bar_table")
+    S.upsert_bars(spark, stored, table)
+    S.upsert_bars(spark, golden_bars(spark, changed), table)
+    both = S.with_changed_days(stored, S.read_bar_table(spark, path))
+    assert sorted(tuple(r) for r in both.collect()) == rows(spark, table)
+
+
+def test_a_load_without_bars_changes_nothing(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="changed-"), "days")
+    S.upsert_bars(spark, golden_bars(spark).limit(0), path, golden_bars(spark))
+    assert S.with_changed_days(golden_bars(spark), S.read_bar_table(spark, path)).count() == 9
+
+
+def test_a_large_day_has_several_writers(spark):
+    day = spark.range(0, 200_000, numPartitions=4).select(
+        F.concat(F.lit("S"), F.col("id").cast("string")).alias("symbol"),
+        F.lit(utc("2025-01-06")).alias("trading_date"),
+        *[F.rand(i).alias(c) for i, c in enumerate(BAR_COLUMNS[2:])])
+    table = os.path.join(tempfile.mkdtemp(prefix="bars-"), "bar_table")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "2m")
+    try:
+        S.upsert_bars(spark, day, table)
+    finally:
+        spark.conf.set(size, before)
+    assert len(day_files(table)["trade_day=2025-01-06"]) > 1
+    assert bar_table_scan(spark, table).count() == 200_000
+
+
 def test_null_keys_are_not_stored(spark):
     table = os.path.join(tempfile.mkdtemp(prefix="bars-"), "bar_table")
     df = spark.createDataFrame([(None, utc("2025-01-06"), 1.0, 1.0, 1.0, 1.0, 1.0),
