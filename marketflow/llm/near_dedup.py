@@ -113,25 +113,32 @@ def path_nodes(sets: DataFrame) -> DataFrame:
     ``sets`` holds ``doc_id``, ``tokens`` and the sketch. Each tree branches
     by one chosen token; nodes above ``NODE_SIZE`` members branch again by
     the next one. Returns ``path``, ``doc_id``, the sketch, the node's
-    ``leader``, a member picked at random, and whether the node is a ``leaf``.
+    ``leader`` and whether the node is a ``leaf``. The leader is the member
+    that shares most first tokens with others: of the variants of one text,
+    the one closest to all of them.
     """
-    tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
     sketch = ["n_shingles", *SKETCH]
-    current = sets.select("doc_id", *sketch, "tokens", tree).select(
-        "doc_id", *sketch, "tree", F.xxhash64("tree", F.expr("tokens[tree]")).alias("path"))
+    first = sets.select("doc_id", "tokens", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).select(
+        "doc_id", F.xxhash64("tree", F.expr("tokens[tree]")).alias("path"))
+    shared = first.join(first.groupBy("path").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "path")
+    sets = written(sets.join(shared.groupBy("doc_id").agg(F.sum("members").alias("shared")), "doc_id"), "path-sets")
+    nodes = F.expr(f"transform(sequence(0, {TREES - 1}), t -> struct(t AS tree, xxhash64(t, tokens[t]) AS path))")
+    current = sets.select("doc_id", "shared", *sketch, F.inline(nodes))
     levels = []
     for depth in range(1, MAX_DEPTH + 1):
-        sizes = current.groupBy("path").agg(F.count(F.lit(1)).alias("members"),
-                                             F.min_by("doc_id", F.xxhash64("path", "doc_id")).alias("leader"))
-        level = written(current.join(sizes.where("members > 1"), "path"), "path-nodes")
+        sizes = current.groupBy("path").agg(
+            F.count(F.lit(1)).alias("members"), F.max(F.struct("shared", "doc_id"))["doc_id"].alias("leader"))
+        level = written(current.join(sizes.where("members > 1"), "path").drop("shared"), "path-nodes")
         leaf = F.lit(True) if depth == MAX_DEPTH else F.col("members") <= NODE_SIZE
         levels.append(level.select("path", "doc_id", *sketch, "leader", leaf.alias("leaf")))
         large = level.where(F.col("members") > NODE_SIZE)
         if depth == MAX_DEPTH or large.isEmpty():
             break
-        current = large.join(sets.select("doc_id", "tokens"), "doc_id").select(
-            "doc_id", *sketch, "tree",
-            F.xxhash64("path", F.expr(f"tokens[{depth * TREES} + tree]")).alias("path"))
+        # A document is in one node of each tree at most.
+        asked = large.groupBy("doc_id").agg(F.collect_list(F.struct("tree", "path")).alias("nodes"))
+        deeper = F.expr(f"transform(nodes, n -> struct(n.tree, "
+                        f"xxhash64(n.path, tokens[{depth * TREES} + n.tree]) AS path))")
+        current = asked.join(sets, "doc_id").select("doc_id", "shared", *sketch, F.inline(deeper))
     return reduce(DataFrame.unionByName, levels)
 
 
@@ -197,8 +204,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         "shingle-sets")
     links = written(_confirmed(stars, sets, percent), "star-links")
     groups = connected_components(links)
+    # Leaves whose members are all connected have nothing left to compare.
+    component = F.coalesce("component", "doc_id")
+    mixed = leaves.join(groups, F.col("doc_id") == F.col("node"), "left").groupBy("path").agg(
+        F.min(component).alias("low"), F.max(component).alias("high")).where("low < high")
     # Documents may share a leaf in several trees; the first one compares them.
-    paths = leaves.groupBy("doc_id").agg(F.collect_list("path").alias("paths"),
+    paths = leaves.join(mixed, "path", "left_semi").groupBy("doc_id").agg(F.collect_list("path").alias("paths"),
                                          F.first("n_shingles").alias("n_shingles"))
     labelled = paths.join(sets.select("doc_id", *LONG_SKETCH), "doc_id").join(
         groups, F.col("doc_id") == F.col("node"), "left").select(
