@@ -20,7 +20,9 @@ from marketflow.llm.text_arrays import blocks, list_array, mix, ngrams, words
 # branched once more.
 TREES = 10
 MAX_DEPTH = 8
-NODE_SIZE = 64
+# A node of some hundred is compared quickly, and each further branching loses
+# pairs, so nodes are not branched until they are small.
+NODE_SIZE = 128
 # Tokens for the trees and one-bit tokens for the sketch. Two sets at
 # similarity s differ in each bit with probability (1 - s) / 2. Pairs that
 # differ in more bits than the limit plus 4.5 deviations are not compared.
@@ -28,12 +30,12 @@ SKETCH_BITS = 256
 SKETCH = [f"sketch_{k}" for k in range(SKETCH_BITS // 64)]
 # A longer sketch, made only for documents that have a candidate, tells apart
 # the many documents of a leaf that are somewhat alike.
-LONG_BITS = 1024
+LONG_BITS = 2048
 LONG_SKETCH = [f"long_{k}" for k in range(LONG_BITS // 64)]
 
-_random = np.random.default_rng(11)
-_FACTORS = _random.integers(0, 2**63, LONG_BITS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_MASKS = _random.integers(0, 2**63, LONG_BITS, dtype=np.uint64)
+# One row for each token, so a longer sketch leaves the trees as they are.
+_FACTORS, _MASKS = np.random.default_rng(11).integers(0, 2**63, (LONG_BITS, 2), dtype=np.uint64).T
+_FACTORS = _FACTORS * np.uint64(2) + np.uint64(1)
 SIGNATURES = ("doc_id long, n_shingles long, set_low long, set_high long, tokens array<int>, "
               + ", ".join(f"{c} long" for c in SKETCH))
 
