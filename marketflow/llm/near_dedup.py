@@ -22,7 +22,7 @@ TREES = 10
 MAX_DEPTH = 8
 # A node of some hundred is compared quickly, and each further branching loses
 # pairs, so nodes are not branched until they are small.
-NODE_SIZE = 128
+NODE_SIZE = 256
 # Tokens for the trees and one-bit tokens for the sketch. Two sets at
 # similarity s differ in each bit with probability (1 - s) / 2. Pairs that
 # differ in more bits than the limit plus 4.5 deviations are not compared.
