@@ -14,8 +14,9 @@ from marketflow.llm.decontamination import benchmark_matches
 from marketflow.llm.mixing import mixed_documents
 from marketflow.llm.near_dedup import near_duplicates
 from marketflow.llm.sharding import shard_documents
-from marketflow.llm.tables import read_table, written
+from marketflow.llm.tables import read_table
 from marketflow.llm.toxicity import train_toxicity, without_toxic
+from marketflow.session import written
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketflow.llm.tables import written
+from marketflow.session import written
 
 
 def _smallest(links: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.llm.tables import read_table, written
+from marketflow.llm.tables import read_table
+from marketflow.session import written
 
 # What exact_documents returns, for DuckDB (lower() there would also fold
 # letters outside A-Z).

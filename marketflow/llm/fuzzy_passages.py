@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.llm.tables import read_table, written
+from marketflow.llm.tables import read_table
 from marketflow.llm.text_arrays import blocks, list_array, minimizers, mix, ngrams, words
+from marketflow.session import written
 
 SEED_WORDS = 5
 # One seed at least in any 16 neighbouring ones: 20 equal words share a seed.

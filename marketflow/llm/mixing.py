@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketflow.llm.tables import read_table, written
+from marketflow.llm.tables import read_table
+from marketflow.session import written
 
 WORD = r"[^\x20\x09-\x0D]+"
 # A source's shuffled documents are summed in 2**12 equal slices first, so that

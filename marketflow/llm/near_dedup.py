@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow.llm.components import connected_components
-from marketflow.llm.tables import read_table, written
+from marketflow.llm.tables import read_table
 from marketflow.llm.text_arrays import blocks, list_array, mix, ngrams, words
+from marketflow.session import written
 
 # Independent trees. A pair at similarity s shares the token chosen at one
 # branching with probability s, so ten trees miss a pair at 0.8 once in ten

@@ -12,7 +12,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.llm.tables import read_table, written
+from marketflow.llm.tables import read_table
+from marketflow.session import written
 
 # Base kinds in the order in which spans with one start are listed: pattern,
 # a text that every match contains, and the test that a match must pass.

@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.llm.tables import read_table, written
+from marketflow.llm.tables import read_table
+from marketflow.session import written
 
 MAX_SHARD_BYTES = 64 << 20
 # Bits of the hash that one pass over the sizes looks at.

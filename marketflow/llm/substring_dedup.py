@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.llm.tables import read_table, written
+from marketflow.llm.tables import read_table
 from marketflow.llm.text_arrays import blocks, byte_grams, minimizers
+from marketflow.session import written
 
 LENGTH = 100
 # Every 100-byte string is filed under one 50-byte anchor inside it, chosen by

@@ -1,23 +1,10 @@
-"""Reading corpus tables and keeping intermediate results on shared storage."""
+"""Reading corpus tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketflow.session import new_run_dir
-
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One Parquet table of the folder, by any path that Spark can read."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
-def written(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written once to the shared folder and read back.
-
-    Cuts the lineage: later steps reread the files, whichever executors are
-    lost, and nothing upstream runs twice.
-    """
-    path = new_run_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.llm.tables import read_table, written
+from marketflow.llm.tables import read_table
 from marketflow.llm.text_arrays import blocks, words
+from marketflow.session import written
 
 FOLDS = 5
 # The classifier is fitted on at most this many toxic and this many
