@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow.llm.tables import read_table
-from marketflow.llm.text_arrays import blocks, list_array, minimizers, mix, ngrams, words
+from marketflow.llm.text_arrays import BASE, blocks, list_array, minimizers, mix, ngrams, words
 from marketflow.session import written
 
 SEED_WORDS = 5
 # One seed at least in any 16 neighbouring ones: 20 equal words share a seed.
 SEED_WINDOW = 16
 MIN_PASSAGE_WORDS = 50
+# Five words may occur in some earlier, unrelated text, which then hides the
+# true source. Any 50 equal words also share a seed of this many.
+LONG_SEED_WORDS = 20
 # A chain loses this much for each word that its seeds skip in either text.
 GAP_COST = 0.05
 # Parts of a passage shorter than this are chance matches.
@@ -34,6 +37,17 @@ JOIN_GAP = 5
 GRID = 64
 
 
+def long_seeds(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen long seeds of a text and their places, from its short ones."""
+    count = max(0, len(grams) - LONG_SEED_WORDS + SEED_WORDS)
+    out = np.zeros(count, dtype=np.uint64)
+    for k in range(0, LONG_SEED_WORDS, SEED_WORDS):
+        out = out * np.uint64(BASE) + grams[k:k + count]
+    out = mix(out)
+    places, _ = minimizers(out, MIN_PASSAGE_WORDS - LONG_SEED_WORDS + 1)
+    return out[places], places
+
+
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The chosen seeds of each text, each with the first word where it occurs."""
     for batch in batches:
@@ -48,8 +62,9 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 # only other such long runs have.
                 runs = np.concatenate(([0], np.flatnonzero(grams[1:] != grams[:-1]) + 1, [len(grams)]))
                 runs = runs[:-1][np.diff(runs) > MIN_PASSAGE_WORDS - SEED_WORDS]
-                seeds, where = np.unique(np.concatenate((grams[places], mix(grams[runs]))), return_index=True)
-                found.append((seeds, np.concatenate((places, runs))[where]))
+                longer, longer_at = long_seeds(grams)
+                seeds, where = np.unique(np.concatenate((grams[places], mix(grams[runs]), longer)), return_index=True)
+                found.append((seeds, np.concatenate((places, runs, longer_at))[where]))
             counts = [len(s) for s, _ in found[1:]]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate([s for s, _ in found]).view(np.int64)),
@@ -209,6 +224,8 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_PASSAGE_WORDS) -> Data
     Seeds are hashes of five words, chosen so that equal stretches choose the
     same ones. Each seed leads from a document to the first one (smallest
     ``doc_id``) that holds it, so a passage in n documents gives n - 1 links.
+    Seeds of twenty words do the same, for passages whose every five words
+    were used before in other texts.
     A document's seeds are chained per source, and each chain is aligned word
     by word, which allows for changed, missing and added words. Parts of one
     passage that were first seen in different documents count together.
