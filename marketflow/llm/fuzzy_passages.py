@@ -143,6 +143,26 @@ def align_straight(x: np.ndarray, y: np.ndarray, shift: int) -> tuple[int, int,
     return (low + start, low + end, int(same[start:end].sum())) if end > start else None
 
 
+def leaves_diagonal(x: np.ndarray, y: np.ndarray, shift: int, start: int, end: int) -> bool:
+    """Whether an alignment could go on past ``start`` or ``end`` on another diagonal.
+
+    A skipped or changed word costs two equal ones, so that takes three equal
+    words in a row beside the diagonal.
+    """
+    for low, high in ((0, min(len(x), start + 2)), (max(0, end - 2), len(x))):
+        if high - low < 3:
+            continue
+        near = np.zeros(high - low + 2 * BAND, dtype=x.dtype)
+        first = low + shift - BAND
+        part = y[max(0, first):max(0, first + len(near))]
+        near[max(0, -first):max(0, -first) + len(part)] = part
+        same = np.lib.stride_tricks.sliding_window_view(near, high - low) == x[low:high]
+        same[BAND] = False
+        if (same[:, :-2] & same[:, 1:-1] & same[:, 2:]).any():
+            return True
+    return False
+
+
 def align(x: np.ndarray, y: np.ndarray, shift: int) -> tuple[int, int, int] | None:
     """Best local alignment of word hashes ``x`` to ``y`` near one diagonal.
 
@@ -185,6 +205,21 @@ def align(x: np.ndarray, y: np.ndarray, shift: int) -> tuple[int, int, int] | No
     return best[1:] if best[0] else None
 
 
+def align_chain(x: np.ndarray, y: np.ndarray, shift: int, straight: bool) -> tuple[int, int, int] | None:
+    """The part of ``x`` around a chain that ``y`` holds too.
+
+    A chain on one diagonal is aligned along it at once. A missing or added
+    word may still lie beyond the chain's seeds, so the alignment that can
+    cross it is made where it could be longer.
+    """
+    if not straight:
+        return align(x, y, shift)
+    found = align_straight(x, y, shift)
+    if found and leaves_diagonal(x, y, shift, *found[:2]):
+        found = max(found, align(x, y, shift) or found, key=lambda part: part[1] - part[0])
+    return found
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Word hashes of the asked ranges of each text."""
     for batch in batches:
@@ -208,7 +243,7 @@ def _aligned(min_words: int) -> Callable:
             out = []
             for k, (doc, source, begin, straight, shift) in enumerate(zip(
                     *(batch.column(c).to_pylist() for c in range(5)), strict=True)):
-                found = (align_straight if straight else align)(x[k].values.to_numpy(), y[k].values.to_numpy(), shift)
+                found = align_chain(x[k].values.to_numpy(), y[k].values.to_numpy(), shift, straight)
                 if found and found[1] - found[0] >= min_words:
                     out.append((doc, source, begin + found[0], begin + found[1], found[2]))
             columns = list(zip(*out, strict=True)) or [[]] * 5
