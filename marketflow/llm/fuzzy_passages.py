@@ -49,12 +49,16 @@ def long_seeds(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The chosen seeds of each text, each with the first word where it occurs."""
+    """The chosen seeds of each text, with the words where they occur.
+
+    ``again`` marks all places of a seed but its first. A text that says few
+    words over and over has one place in any ``SEED_WINDOW`` words.
+    """
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
         for first, end, data, offsets in blocks(batch.column(1)):
             hashes, _, _, at = words(data, offsets)
-            found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+            found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, bool))]
             for a, b in zip(at[:-1], at[1:], strict=True):
                 grams = ngrams(hashes[a:b], SEED_WORDS)
                 places, _ = minimizers(grams, min(SEED_WINDOW, max(1, len(grams))))
@@ -63,14 +67,22 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 runs = np.concatenate(([0], np.flatnonzero(grams[1:] != grams[:-1]) + 1, [len(grams)]))
                 runs = runs[:-1][np.diff(runs) > MIN_PASSAGE_WORDS - SEED_WORDS]
                 longer, longer_at = long_seeds(grams)
-                seeds, where = np.unique(np.concatenate((grams[places], mix(grams[runs]), longer)), return_index=True)
-                found.append((seeds, np.concatenate((places, runs, longer_at))[where]))
-            counts = [len(s) for s, _ in found[1:]]
+                seeds = np.concatenate((grams[places], mix(grams[runs]), longer))
+                where = np.concatenate((places, runs, longer_at))
+                order = np.lexsort((where, seeds))
+                seeds, where = seeds[order], where[order]
+                again = np.zeros(len(seeds), dtype=bool)
+                again[1:] = seeds[1:] == seeds[:-1]
+                kept = ~again
+                kept[1:] |= where[1:] // SEED_WINDOW != where[:-1] // SEED_WINDOW
+                found.append((seeds[kept], where[kept], again[kept]))
+            counts = [len(s) for s, *_ in found[1:]]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([s for s, _ in found]).view(np.int64)),
+                [pa.array(np.concatenate([s for s, *_ in found]).view(np.int64)),
                  pa.array(np.repeat(ids[first:end], counts)),
-                 pa.array(np.concatenate([p for _, p in found]).astype(np.int32))],
-                names=["seed", "doc_id", "word"])
+                 pa.array(np.concatenate([p for _, p, _ in found]).astype(np.int32)),
+                 pa.array(np.concatenate([a for *_, a in found]))],
+                names=["seed", "doc_id", "word", "again"])
 
 
 def chain_seeds(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int, int]]:
@@ -269,17 +281,17 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_PASSAGE_WORDS) -> Data
     ``first_word`` and ``end_word`` of the part found in the source,
     ``equal_words``, and ``passage_words``, the length of the whole passage.
     Words are compared after lower-casing A-Z. NULL and empty texts, and rows
-    with a NULL ``doc_id``, have no passages; repeats within one document, or
-    within rows that share a ``doc_id``, are not reported. Other columns are
-    ignored.
+    with a NULL ``doc_id``, have no passages. Every copy of an earlier
+    document's passage is reported; repeats that only one document has, or
+    only rows that share a ``doc_id``, are not. Other columns are ignored.
     """
     texts = docs.selectExpr("CAST(doc_id AS long) AS doc_id", "CAST(text AS string) AS text").where("doc_id IS NOT NULL")
-    seeds = texts.mapInArrow(_seeds, "seed long, doc_id long, word int")
+    seeds = texts.mapInArrow(_seeds, "seed long, doc_id long, word int, again boolean")
     # The largest word of a source that comes twice: any rule does, if fixed.
-    firsts = seeds.groupBy("seed").agg(
+    firsts = seeds.where("NOT again").groupBy("seed").agg(
         F.min("doc_id").alias("source_id"), F.min_by("word", "doc_id").alias("source_word"),
         F.max("doc_id").alias("last_id")).where("source_id < last_id").drop("last_id")
-    pairs = (seeds.join(firsts, "seed").where("doc_id > source_id").groupBy("doc_id", "source_id")
+    pairs = (seeds.drop("again").join(firsts, "seed").where("doc_id > source_id").groupBy("doc_id", "source_id")
              .agg(F.collect_list(F.struct("word", "source_word")).alias("pairs")))
     chains = written(pairs.mapInArrow(
         _chains, "doc_id long, source_id long, first int, end int, source_first int, source_end int")
