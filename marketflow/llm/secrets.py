@@ -23,7 +23,9 @@ BASE_KINDS = (
 # Encoded text that may hold a key: signed tokens, PEM blocks, and runs of
 # base64 or upper-case hex digits.
 TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]{0,40})-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+# In JSON and source strings a PEM block's line breaks and slashes are escaped.
+PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]{0,40})-----((?:[A-Za-z0-9+/=\s]|\\+[nrt/])+)-----END \1-----")
+PEM_FILLING = re.compile(r"\s|\\+[nrt]|\\+(?=/)")
 ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}={0,2}")
 HEX_TEXT = re.compile(r"(?:[0-9A-Fa-f]{2}){16,}")
 # First bytes of an OpenSSH key file, and the key types that its fields name.
@@ -108,7 +110,7 @@ def structural_spans(text: str) -> list[tuple[int, str, int]]:
     found = [(m.start(), "jwt", m.end()) for m in TOKEN.finditer(text) if is_signed_token(m[0])]
     if "-----BEGIN " in text:
         for m in PEM.finditer(text):
-            data = decoded("".join(m[2].split()))
+            data = decoded(PEM_FILLING.sub("", m[2]))
             if data and (is_der_key(data) or is_ssh_key(data)):
                 found.append((m.start(), "pem", m.end()))
     for m in ENCODED.finditer(text):
