@@ -18,6 +18,8 @@ LENGTH = 100
 # Every 100-byte string is filed under one 50-byte anchor inside it, chosen by
 # hash; equal strings choose equal anchors.
 ANCHOR = 50
+# The pieces of an anchor that occurs more often are not sorted in one task.
+LARGE_ANCHOR = 1000
 # Bytes that the quicksort looks at, and at a time, before a blind trie sorts
 # what is still equal.
 SHALLOW, STEP = 24, 8
@@ -48,11 +50,11 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = []
         for doc, text, runs in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             data = text.encode()
-            out += [(r["anchor"], doc, r["start"], data[r["start"]:r["last"] + LENGTH]) for r in runs]
-        columns = list(zip(*out, strict=True)) or [[]] * 4
-        kinds = [pa.int64(), pa.int64(), pa.int32(), pa.binary()]
+            out += [(r["anchor"], r["large"], doc, r["start"], data[r["start"]:r["last"] + LENGTH]) for r in runs]
+        columns = list(zip(*out, strict=True)) or [[]] * 5
+        kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.int32(), pa.binary()]
         yield pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(columns, kinds, strict=True)],
-                                         names=["anchor", "doc_id", "start", "piece"])
+                                         names=["anchor", "large", "doc_id", "start", "piece"])
 
 
 def blind_trie(strings: list[bytes], rows: list[int]) -> list[list[int]]:
@@ -138,6 +140,23 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["doc_id", "start", "repeated"])
 
 
+def _spread_repeats(pieces: DataFrame) -> DataFrame:
+    """As ``_repeats``, with equal strings found by a shuffle of their digests.
+
+    No task needs all pieces of an anchor, however common it is.
+    """
+    strings = pieces.select("first", F.posexplode(F.expr(
+        f"transform(sequence(1, length(piece) - {LENGTH - 1}), "
+        f"k -> unhex(left(sha2(substring(piece, k, {LENGTH}), 256), 32)))")).alias("at", "digest")).select(
+        F.col("first.doc_id").alias("doc_id"), F.col("first.start").alias("start"),
+        (F.col("first.start") + F.col("at")).alias("place"), "digest")
+    earliest = strings.groupBy("digest").agg(
+        F.min(F.struct("doc_id", "place")).alias("earliest"), F.count(F.lit(1)).alias("times")).where("times > 1")
+    later = F.expr("CASE WHEN struct(doc_id, place) > earliest THEN place END")
+    return strings.join(earliest, "digest", "left").groupBy("doc_id", "start").agg(
+        F.sort_array(F.collect_list(later)).alias("repeated"))
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
@@ -170,7 +189,8 @@ def without_repeated_substrings(docs: DataFrame) -> DataFrame:
     around an anchor that occurs once cannot repeat and are left alone. Equal
     pieces are reduced to the earliest, whichever task they are in; in all
     others every string is a repeat. Only the different pieces of one anchor
-    are sorted, to find the strings that they share.
+    are sorted, to find the strings that they share; those of a very common
+    anchor are compared string by string across tasks.
 
     Returns one row per input row: ``doc_id``, ``n_bytes`` of the UTF-8 text,
     ``n_removed``, ``n_spans`` removed runs, ``kept_sha256`` and the remaining
@@ -180,15 +200,18 @@ def without_repeated_substrings(docs: DataFrame) -> DataFrame:
     """
     texts = docs.selectExpr("CAST(doc_id AS long) AS doc_id", "coalesce(CAST(text AS string), '') AS text")
     runs = texts.where("doc_id IS NOT NULL").mapInArrow(_runs, "anchor long, doc_id long, start int, last int")
-    shared = runs.groupBy("anchor").count().where("count > 1").select("anchor")
+    shared = runs.groupBy("anchor").count().where("count > 1").select(
+        "anchor", (F.col("count") > LARGE_ANCHOR).alias("large"))
     runs = written(runs.join(shared, "anchor"), "repeated-anchors")
-    asked = runs.groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "start", "last")).alias("runs"))
+    asked = runs.groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "large", "start", "last")).alias("runs"))
     pieces = texts.join(asked, "doc_id").select("doc_id", "text", "runs").mapInArrow(
-        _cut, "anchor long, doc_id long, start int, piece binary")
-    firsts = pieces.groupBy("anchor", "piece").agg(F.min(F.struct("doc_id", "start")).alias("first"))
-    repeats = written(firsts.groupBy("anchor").agg(F.collect_list(F.struct("piece", "first")).alias("pieces"))
-                      .select("pieces").mapInArrow(_repeats, "doc_id long, start int, repeated array<int>"),
-                      "repeated-starts")
+        _cut, "anchor long, large boolean, doc_id long, start int, piece binary")
+    firsts = pieces.groupBy("anchor", "piece").agg(
+        F.min(F.struct("doc_id", "start")).alias("first"), F.max("large").alias("large"))
+    sorted_repeats = (firsts.where("NOT large").groupBy("anchor")
+                      .agg(F.collect_list(F.struct("piece", "first")).alias("pieces"))
+                      .select("pieces").mapInArrow(_repeats, "doc_id long, start int, repeated array<int>"))
+    repeats = written(sorted_repeats.unionByName(_spread_repeats(firsts.where("large"))), "repeated-starts")
     judged = (runs.join(repeats, ["doc_id", "start"], "left").groupBy("doc_id")
               .agg(F.collect_list(F.struct("start", "last", "repeated")).alias("runs")))
     return texts.join(judged, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(
