@@ -34,6 +34,8 @@ BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 # Pairs that share one small hash function, and how many count arrays one task adds up.
 PAIRS_PER_BUCKET, FAN_IN = 1 << 16, 32
+# Documents are aligned in blocks of about this many bytes of ids.
+BLOCK_BYTES = 1 << 20
 # Pairs whose counts are in memory at once; more are looked up in several passes.
 PAIRS_IN_MEMORY = 6_000_000
 RESULT = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
@@ -57,6 +59,9 @@ class Tokenizers:
                         for i, p in enumerate(pieces)]
         self.a_lengths = np.array([len(t) for t in self.a_bytes])
         self.b_lengths = np.array([len(t) for t in self.b_bytes])
+        # Ids as written in a list of groups, first within a group, then at the end of its half.
+        self.names = [f"{i}{end}".encode() for tokens, ends in ((self.a_bytes, ",|"), (self.b_bytes, ",;"))
+                      for end in ends for i in range(len(tokens))]
 
     def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
         """The ids of each text, none where a tokenizer does not give its bytes back."""
@@ -95,8 +100,22 @@ def ids_type(both: Tokenizers, side: int) -> str:
     return "<u2" if len((both.a_bytes, both.b_bytes)[side]) <= 1 << 16 else "<u4"
 
 
+def alignments(batches: Iterator[pa.RecordBatch], paths: tuple[str, str]) -> Iterator[tuple[pa.RecordBatch, Alignment]]:
+    """Encoded documents in blocks that bound the memory taken, with their alignment. A document is never cut."""
+    both = tokenizers(*paths)
+    for batch in batches:
+        ends = np.cumsum([len(ids) for ids in batch.column("a").to_pylist()])
+        row = 0
+        while row < len(batch):
+            before = ends[row - 1] if row else 0
+            end = max(row + 1, int(np.searchsorted(ends, before + BLOCK_BYTES, side="right")))
+            block = batch.slice(row, end - row)
+            yield block, Alignment(block, both)
+            row = end
+
+
 class Alignment:
-    """The links of a batch of encoded documents.
+    """The links of a block of encoded documents.
 
     All documents lie end to end: each has as many bytes in ``a`` as in ``b``,
     so one count of bytes serves all. Every place where a token ends closes
@@ -104,6 +123,7 @@ class Alignment:
     """
 
     def __init__(self, batch: pa.RecordBatch, both: Tokenizers):
+        self.both = both
         self.a, self.a_rows = self._ids(batch.column("a"), ids_type(both, 0))
         self.b, self.b_rows = self._ids(batch.column("b"), ids_type(both, 1))
         a_ends, b_ends = np.cumsum(both.a_lengths[self.a]), np.cumsum(both.b_lengths[self.b])
@@ -139,12 +159,11 @@ class Alignment:
         a_groups, b_groups = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
         a_ahead, b_ahead = np.cumsum(np.bincount(a_groups)), np.concatenate(([0], np.cumsum(np.bincount(b_groups))))
         order = np.zeros(len(self.a) + len(self.b), np.int64)
-        n_a, n_b = int(self.a.max(initial=0)) + 1, int(self.b.max(initial=0)) + 1
+        n_a, n_b = len(self.both.a_bytes), len(self.both.b_bytes)
         order[np.arange(len(self.a)) + b_ahead[a_groups]] = self.a + last_a * np.int64(n_a)
         order[np.arange(len(self.b)) + a_ahead[b_groups]] = self.b + last_b * np.int64(n_b) + 2 * n_a
-        names = [f"{i}{end}".encode() for n, ends in ((n_a, ",|"), (n_b, ",;")) for end in ends for i in range(n)]
         rows = (self.a_rows + self.b_rows).tolist()
-        texts = (b"".join(map(names.__getitem__, order[start:end].tolist())) for start, end in zip(rows, rows[1:]))
+        texts = (b"".join(map(self.both.names.__getitem__, order[start:end].tolist())) for start, end in zip(rows, rows[1:]))
         return [hashlib.sha256(text[:-1]).hexdigest() if text else "" for text in texts]
 
 
@@ -209,9 +228,8 @@ class PairIndex:
 def pair_functions(tokens: DataFrame, paths: tuple[str, str]) -> tuple[DataFrame, int]:
     """The perfect hash of every bucket of distinct pairs: ``bucket, sizes, taken, pairs`` and the bucket count."""
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs = np.unique(Alignment(batch, tokenizers(*paths)).pairs)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs)], ["pair"])
+        for _, aligned in alignments(batches, paths):
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(aligned.pairs))], ["pair"])
 
     pairs = written(tokens.mapInArrow(distinct, "pair long").distinct(), "token-pairs")
     buckets = pairs.count() // PAIRS_PER_BUCKET + 1
@@ -272,8 +290,8 @@ def pair_counts(tokens: DataFrame, functions: DataFrame, ranges: list[tuple[int,
             loaded, lengths = shared.value
             index = PairIndex(loaded, buckets)
             total = np.zeros(sum(lengths), np.int64)
-            for batch in batches:
-                pairs, links = np.unique(Alignment(batch, tokenizers(*paths)).pairs, return_counts=True)
+            for _, aligned in alignments(batches, paths):
+                pairs, links = np.unique(aligned.pairs, return_counts=True)
                 if high - low < buckets:
                     here = _bucket(pairs, buckets)
                     here = (here >= low) & (here < high)
@@ -355,8 +373,7 @@ def _looked_up(tokens: DataFrame, counts: DataFrame, low: int, high: int, bucket
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         functions, keys, links, highest = shared.value
         index = PairIndex(functions, buckets)
-        for batch in batches:
-            aligned = Alignment(batch, tokenizers(*paths))
+        for batch, aligned in alignments(batches, paths):
             found = index.find(aligned.pairs)
             # The index answers for unknown pairs too; the key tells.
             known = keys[found] == aligned.pairs

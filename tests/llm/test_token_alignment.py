@@ -59,6 +59,7 @@ def expected(texts):
 @pytest.mark.parametrize("in_memory", [T.PAIRS_IN_MEMORY, 1])
 def test_counts_equal_brute_force(spark, monkeypatch, in_memory):
     monkeypatch.setattr(T, "PAIRS_PER_BUCKET", 64)
+    monkeypatch.setattr(T, "BLOCK_BYTES", 100)
     docs = spark.createDataFrame([(i, t, "x", i) for i, t in enumerate(TEXTS)], "doc_id long, text string, row string, a long")
     got = {r[0]: tuple(r[1:]) for r in T.token_links(docs.repartition(3), *PATHS, pairs_in_memory=in_memory).collect()}
     assert [got[i] for i in range(len(TEXTS))] == expected(TEXTS)
