@@ -60,7 +60,9 @@ def prediction_accuracy(predictions: DataFrame, bars: DataFrame) -> DataFrame:
                     F.lit(True).alias("is_bar")))
     passed = Window.partitionBy("symbol").orderBy(F.col("at").desc(), "is_bar").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    scored = rows.withColumn("bar", F.last("bar", ignorenulls=True).over(passed)).where("NOT is_bar")
+    # No bar is later than a moment that is not known.
+    following = F.when(F.col("at").isNotNull(), F.last("bar", ignorenulls=True).over(passed))
+    scored = rows.withColumn("bar", following).where("NOT is_bar")
     return scored.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("predictions"), F.count("bar").alias("scored"), *[_error(p) for p in PRICES])
 

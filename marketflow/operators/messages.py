@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from ..functions import bars as B
 from ..functions import text as T
-from ..schemas import BAR_MESSAGE_FIELDS, BAR_PRICE_FIELDS, TICK_DOUBLE_FIELDS, TICK_FIELDS
+from ..schemas import (
+    BAR_KEY, BAR_MESSAGE_FIELDS, BAR_PRICE_FIELDS, BAR_VALUES, TICK_DOUBLE_FIELDS, TICK_FIELDS,
+)
+from .keyed import latest_per_key
 
 __all__ = ["TICK_FIELDS", "decode_messages", "split_tick_messages", "type_ticks",
            "tick_documents", "valid_tick_documents",
@@ -149,6 +152,21 @@ def parse_bar_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.select("*", *values, F.coalesce(ok, F.lit(False)).alias("is_bar"))
 
 
+# What ranks the messages of a topic, the latest last.
+MESSAGE_ORDER = ["timestamp", "partition", "offset"]
+
+
+def message_bars(messages: DataFrame) -> DataFrame:
+    """Bar-topic messages as typed bars with ``is_bar``; ``line`` is kept for the others."""
+    lines = messages.select("partition", "offset", "timestamp", T.decode_utf8("value").alias("line"))
+    return parse_bar_lines(lines).withColumn("line", F.when(~F.col("is_bar"), F.col("line")))
+
+
+def latest_message_bars(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One bar per key: the latest message's, then the greater partition's, then offset's."""
+    return latest_per_key(parsed.where(F.col("is_bar")), BAR_KEY, MESSAGE_ORDER, [*BAR_VALUES, *(keep or [])])
+
+
 # ---- tick messages -------------------------------------------------------
 
 def hl_text(hl: Column, hl_raw: Column | None = None) -> Column:
@@ -156,7 +174,8 @@ def hl_text(hl: Column, hl_raw: Column | None = None) -> Column:
     as_bool = F.when(hl, F.lit("True")).when(~hl, F.lit("False"))
     if hl_raw is None:
         return as_bool
-    return F.coalesce(as_bool, hl_raw)
+    # Text or a list could hold a comma, which would shift the fields after it.
+    return F.coalesce(as_bool, F.when(T.is_number(hl_raw), hl_raw))
 
 
 def encode_tick_messages(ticks: DataFrame, keep: list[str] | None = None,

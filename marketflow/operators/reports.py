@@ -186,6 +186,12 @@ def unusual_volume(bars: DataFrame, day: str | dt.date, threshold: float = 2.0)
         "symbol", "trading_date", "volume", "avg_volume", "volume_ratio")
 
 
+def volume_alerts(bars: DataFrame, averages: DataFrame, threshold: float = 2.0) -> DataFrame:
+    """The bars whose volume is over ``threshold`` times their symbol's, given as ``symbol, avg_volume``."""
+    return _volume_ratio(bars.select("symbol", "trading_date", "volume"), averages, threshold).select(
+        "symbol", "trading_date", "volume", "avg_volume", "volume_ratio")
+
+
 def history(bars: DataFrame, ticker: str, n: int = 10) -> DataFrame:
     """A symbol's ``n`` most recent bars, newest first, with their change."""
     b = _with_change(filter_symbol(bars, ticker))

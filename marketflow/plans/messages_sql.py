@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB) for the message jobs in ``messages.py``."""
 
 from ..schemas import TICK_FIELDS
+from .feeds_sql import FLATTEN_INTRADAY_RESPONSES_SQL
 from .parsing_sql import boolean, num, num_casts, whole
 
 DECODE_MESSAGES_SQL = 'SELECT "partition", "offset", decode(value) AS line FROM tick_messages'
@@ -66,3 +67,25 @@ SELECT symbol, day, count(*) AS ticks, CAST(sum(volume) AS BIGINT) AS volume,
   last(price ORDER BY time, timestamp, "partition", "offset") FILTER (WHERE price IS NOT NULL) AS last_price,
   max(price) AS high_price, min(price) AS low_price
 FROM ticks GROUP BY symbol, day"""
+
+LIVE_QUOTE_BOARD_SQL = f"""WITH typed AS ({TYPE_TICKS_SQL}),
+sent AS (SELECT t.*, m.timestamp FROM typed t JOIN tick_messages m USING ("partition", "offset")
+         WHERE t.is_valid AND m.timestamp >= (SELECT max(timestamp) FROM tick_messages) - INTERVAL 24 HOURS),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY timestamp DESC, "partition" DESC, "offset" DESC) AS r
+           FROM sent),
+totals AS (SELECT symbol, count(*) AS ticks, CAST(sum(volume) AS BIGINT) AS volume, max(price) AS high, min(price) AS low
+           FROM sent GROUP BY symbol)
+SELECT r.symbol, r.price, r.cp, r.ba, r.sa, r.time, r.timestamp AS updated_at, t.ticks, t.volume, t.high, t.low
+FROM ranked r JOIN totals t ON t.symbol = r.symbol WHERE r.r = 1"""
+
+# A rate-limited call is tried again, five times in all.
+INTRADAY_FEED_RUN_SQL = f"""WITH calls AS (
+  SELECT *, coalesce(list_position([coalesce(r.status, 0) <> 429 FOR r IN replies[:5]], true),
+                     CASE WHEN len(replies) < 5 THEN len(replies) + 1 ELSE 5 END) AS attempts
+  FROM quote_requests WHERE feed = 'intraday'),
+intraday_responses AS (
+  SELECT request_id, symbol, replies[attempts].status AS status, replies[attempts].body AS body FROM calls),
+flat AS ({FLATTEN_INTRADAY_RESPONSES_SQL})
+SELECT symbol, price, volume, cp, rcp, ba, sa, coalesce(hl, {boolean("hl_raw")}) AS hl, pcp, coalesce(time, '') AS time
+FROM flat WHERE pos = 0 AND price IS NOT NULL AND volume IS NOT NULL AND cp IS NOT NULL AND rcp IS NOT NULL
+  AND ba IS NOT NULL AND sa IS NOT NULL AND pcp IS NOT NULL"""

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import bars as B
+from ..operators import analysis as A
 from ..operators import history as H
 from ..operators import metrics as M
 from ..operators import quality as Q
@@ -256,3 +257,13 @@ def period_trends_all_symbols(spark: SparkSession, tables_dir: str) -> DataFrame
 def bar_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol, the bar-table defects the reports have to tolerate."""
     return Q.bar_quality_summary(read_bars(spark, tables_dir))
+
+
+def symbol_risk_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Return, volatility, worst fall from a peak and market sensitivity of every symbol."""
+    return A.symbol_risk_profile(read_bars(spark, tables_dir))
+
+
+def technical_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moving averages and relative strength index of every symbol's whole history."""
+    return A.technical_indicators(read_bars(spark, tables_dir))

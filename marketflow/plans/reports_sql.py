@@ -215,3 +215,15 @@ unusual AS (
 SELECT * FROM ranked_boards UNION ALL SELECT * FROM traded UNION ALL SELECT * FROM stable
 UNION ALL SELECT * FROM extremes UNION ALL SELECT * FROM breadth UNION ALL SELECT * FROM mean
 UNION ALL SELECT * FROM unusual"""
+
+SYMBOL_RISK_PROFILE_SQL = """WITH closes AS (
+  SELECT symbol, CAST(timezone('UTC', trading_date) AS DATE) AS day, arg_max(close, trading_date) AS close
+  FROM bar_store WHERE close > 0 AND NOT isnan(close) GROUP BY ALL),
+returns AS (
+  SELECT *, close / lag(close) OVER w - 1 AS change, 1 - close / max(close) OVER w AS fall
+  FROM closes WINDOW w AS (PARTITION BY symbol ORDER BY day)),
+market AS (SELECT day, avg(change) AS market FROM returns GROUP BY day)
+SELECT symbol, count(change) AS returns, arg_max(close, day) / arg_min(close, day) - 1 AS total_return,
+  stddev_samp(change) AS volatility, max(fall) AS max_drawdown,
+  covar_samp(change, market) / nullif(var_samp(market) FILTER (WHERE change IS NOT NULL), 0) AS beta
+FROM returns JOIN market USING (day) GROUP BY symbol"""

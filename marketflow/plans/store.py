@@ -8,6 +8,7 @@ quarantined next to them under ``rejects/``.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,16 +19,16 @@ from ..operators import keyed as K
 from ..operators import landing as L
 from ..operators import messages as MSG
 from ..operators import responses as RESP
-from ..functions.text import decode_utf8
-from ..schemas import BAR_KEY
+from ..operators.reports import volume_alerts
+from ..schemas import BAR_KEY, BAR_VALUES, PREDICTION_COLUMNS
 from ..session import new_run_dir, written
 from ..sources import bar_store as S
+from ..sources import volume_totals as V
 from ..sources.landing import write_rejects
 from ..sources.tables import bar_table_scan, read_table, table_path
 from .reports import latest_day
 
 VALUE_ORDER = ["open", "high", "low", "close", "volume"]
-BAR_VALUES = ["high", "low", "open", "close", "volume"]
 
 
 # ---- reusable load steps (take DataFrames and a table path) ---------------
@@ -51,18 +52,6 @@ def load_landing_lines(spark: SparkSession, lines: DataFrame, table: str,
     return bad
 
 
-def message_bars(messages: DataFrame) -> DataFrame:
-    """Bar-topic messages as typed bars with ``is_bar``; ``line`` is kept for the others."""
-    lines = messages.select("partition", "offset", "timestamp", decode_utf8("value").alias("line"))
-    return MSG.parse_bar_lines(lines).withColumn("line", F.when(~F.col("is_bar"), F.col("line")))
-
-
-def latest_message_bars(parsed: DataFrame) -> DataFrame:
-    """One bar per key: the latest message's, then the greater partition's, then offset's."""
-    return K.latest_per_key(parsed.where(F.col("is_bar")), BAR_KEY, ["timestamp", "partition", "offset"],
-                            BAR_VALUES)
-
-
 def load_bar_messages(spark: SparkSession, messages: DataFrame, table: str,
                       rejects: str | None = None, stored: DataFrame | None = None) -> DataFrame:
     """Upsert bars decoded from bar-topic messages into the table at ``table``.
@@ -72,11 +61,11 @@ def load_bar_messages(spark: SparkSession, messages: DataFrame, table: str,
     the greater partition, then the greater offset. ``stored`` is as in
     ``upsert_bars``.
     """
-    parsed = written(message_bars(messages), "parsed-messages")
+    parsed = written(MSG.message_bars(messages), "parsed-messages")
     bad = parsed.where(~F.col("is_bar")).select("partition", "offset", "line")
     if rejects:
         write_rejects(bad, rejects)
-    S.upsert_bars(spark, latest_message_bars(parsed), table, stored)
+    S.upsert_bars(spark, MSG.latest_message_bars(parsed), table, stored)
     return bad
 
 
@@ -113,7 +102,7 @@ def _loaded(spark: SparkSession, tables_dir: str, source: str, load: Callable) -
 
 def current_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored bars with those of the bar topic merged in, nothing written."""
-    bars = latest_message_bars(message_bars(read_table(spark, tables_dir, "bar_messages")))
+    bars = MSG.latest_message_bars(MSG.message_bars(read_table(spark, tables_dir, "bar_messages")))
     return K.merge_keyed(bar_table_scan(spark, table_path(tables_dir, "bar_store")), bars, BAR_KEY)
 
 
@@ -142,6 +131,39 @@ def refresh_bars_from_responses(spark: SparkSession, tables_dir: str) -> DataFra
     return _loaded(spark, tables_dir, "daily_responses", load_daily_responses)
 
 
+def create_tables(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
+    """The bar and predicted-price tables created in the catalog, filled, and listed by column.
+
+    Each folder of tables has a database of its own unless ``database`` names
+    one. Tables that exist are kept; the stored bars only fill an empty one.
+    """
+    database = database or f"market_{zlib.crc32(tables_dir.rstrip('/').encode()):08x}"
+    S.create_tables(spark, new_run_dir(spark, "catalog"), database)
+    bars, predictions = f"{database}.{S.BAR_TABLE}", f"{database}.{S.PREDICTION_TABLE}"
+    if spark.table(bars).isEmpty():
+        S.upsert_bars_by_name(spark, bar_table_scan(spark, table_path(tables_dir, "bar_store")), bars)
+    messages = MSG.message_bars(read_table(spark, tables_dir, "bar_messages"))
+    S.upsert_bars_by_name(spark, written(MSG.latest_message_bars(messages), "message-bars"), bars)
+    S.upsert_predictions_by_name(spark, read_table(spark, tables_dir, "price_predictions"), predictions)
+    columns = ["symbol", *BAR_VALUES, "trading_date"]
+    return S.table_columns(spark.table(bars), "bars", columns, BAR_KEY).unionByName(
+        S.table_columns(spark.table(predictions), "predictions", PREDICTION_COLUMNS, ["symbol"]))
+
+
+def new_bar_volume_alerts(spark: SparkSession, tables_dir: str, threshold: float = 2.0) -> DataFrame:
+    """Bars that the bar topic brings in and whose volume is unusual for their symbol."""
+    run = new_run_dir(spark, "volume-alerts")
+    stored = bar_table_scan(spark, table_path(tables_dir, "bar_store"))
+    V.update_volume_totals(stored, stored, f"{run}/totals")
+    parsed = written(MSG.message_bars(read_table(spark, tables_dir, "bar_messages")), "parsed-messages")
+    write_rejects(parsed.where("NOT is_bar").select("partition", "offset", "line"), f"{run}/rejects")
+    new = written(MSG.latest_message_bars(parsed), "message-bars")
+    S.upsert_bars(spark, new, f"{run}/changed_days", stored)
+    merged = S.with_changed_days(stored, S.read_bar_table(spark, f"{run}/changed_days"))
+    V.update_volume_totals(merged, new, f"{run}/totals")
+    return volume_alerts(new, V.average_volumes(spark, f"{run}/totals"), threshold)
+
+
 def latest_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Caller-supplied predictions collapsed to the latest per symbol."""
     rows = read_table(spark, tables_dir, "price_predictions")

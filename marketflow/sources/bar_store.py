@@ -157,6 +157,9 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PREDICTION_TABLE_SCHEMA).parquet(path).select(*PREDICTION_COLUMNS)
 
 
+BAR_TABLE, PREDICTION_TABLE = "stock_data", "predicted_price"
+
+
 def create_tables(spark: SparkSession, root: str, database: str = "market") -> None:
     """Register the bar table and the predicted-price table in the catalog.
 
@@ -164,11 +167,47 @@ def create_tables(spark: SparkSession, root: str, database: str = "market") -> N
     ``trade_day`` and ``predicted_price`` keyed by symbol. Existing tables
     are left as they are.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    spark.sql(f"""CREATE TABLE IF NOT EXISTS {database}.stock_data (
+    root = root.rstrip("/")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}'")
+    spark.sql(f"""CREATE TABLE IF NOT EXISTS {database}.{BAR_TABLE} (
         symbol STRING, trading_date TIMESTAMP, high DOUBLE, low DOUBLE, open DOUBLE,
         close DOUBLE, volume DOUBLE, trade_day DATE)
-        USING parquet PARTITIONED BY (trade_day) LOCATION '{root.rstrip("/")}/stock_data'""")
-    spark.sql(f"""CREATE TABLE IF NOT EXISTS {database}.predicted_price (
+        USING parquet PARTITIONED BY (trade_day) LOCATION '{root}/{BAR_TABLE}'""")
+    spark.sql(f"""CREATE TABLE IF NOT EXISTS {database}.{PREDICTION_TABLE} (
         symbol STRING, high DOUBLE, low DOUBLE, open DOUBLE, close DOUBLE, bucket INT)
-        USING parquet PARTITIONED BY (bucket) LOCATION '{root.rstrip("/")}/predicted_price'""")
+        USING parquet PARTITIONED BY (bucket) LOCATION '{root}/{PREDICTION_TABLE}'""")
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder of a catalog table."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'")
+    return rows.first()["data_type"]
+
+
+def register_partitions(spark: SparkSession, name: str) -> None:
+    """Show readers of the catalog table ``name`` what was written to its folder."""
+    spark.catalog.recoverPartitions(name)
+    spark.catalog.refreshTable(name)
+
+
+def upsert_bars_by_name(spark: SparkSession, incoming: DataFrame, name: str) -> None:
+    """``upsert_bars`` into a catalog table; the bars are there for readers by name afterwards."""
+    upsert_bars(spark, incoming, table_location(spark, name))
+    register_partitions(spark, name)
+
+
+def upsert_predictions_by_name(spark: SparkSession, rows: DataFrame, name: str) -> None:
+    """``upsert_predictions`` into a catalog table."""
+    upsert_predictions(spark, rows, table_location(spark, name))
+    register_partitions(spark, name)
+
+
+def table_columns(table: DataFrame, label: str, columns: list[str], key: list[str]) -> DataFrame:
+    """One row per column of ``table``: its place, type and key position, all rows and those with a value."""
+    types = dict(table.dtypes)
+    counts = table.agg(F.count(F.lit(1)).alias("rows"), *[F.count(c).alias(c) for c in columns])
+    lines = [F.struct(F.lit(label).alias("table_name"), F.lit(c).alias("column_name"),
+                      F.lit(i).cast("int").alias("position"), F.lit(types[c]).alias("type"),
+                      F.lit(key.index(c) + 1 if c in key else None).cast("int").alias("key_position"),
+                      F.col("rows"), F.col(c).alias("filled")) for i, c in enumerate(columns, start=1)]
+    return counts.select(F.inline(F.array(*lines)))

@@ -9,7 +9,7 @@ a new batch folder and never rewrites earlier ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import TOPIC_SCHEMA
@@ -26,6 +26,11 @@ def _fs(spark: SparkSession, path: str):
     return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jpath, fs = _fs(spark, path)
+    return fs.exists(jpath)
+
+
 def _next_batch(spark: SparkSession, folder: str) -> int:
     jpath, fs = _fs(spark, folder)
     if not fs.exists(jpath):
@@ -85,15 +90,30 @@ def read_topic(spark: SparkSession, topic: str, *, servers: str | None = None,
     return _folder_reader(spark.read, path, glob).select(*TOPIC_SCHEMA.fieldNames())
 
 
+def subscribed_at(spark: SparkSession, subscription: str, since: Column) -> int:
+    """When a subscription began, in microseconds: ``since`` the first time, the same moment ever after.
+
+    ``subscription`` is the folder that remembers it, next to the stream's
+    checkpoint.
+    """
+    if not path_exists(spark, f"{subscription}/_SUCCESS"):
+        spark.range(1).select(F.unix_micros(since).alias("since")).write.mode("overwrite").parquet(subscription)
+    return spark.read.parquet(subscription).first()["since"]
+
+
 def topic_source(spark: SparkSession, topic: str, *, servers: str | None = None,
                  path: str | None = None, glob: str | None = None,
                  starting_offsets: str = "earliest", max_files_per_trigger: int | None = None,
+                 subscription: str | None = None, since: Column | None = None,
                  options: dict[str, str] | None = None) -> DataFrame:
     """Subscribe to ``topic`` as a streaming DataFrame with the Kafka source's columns.
 
     Offline, ``path`` is a folder of Parquet files with those columns
     (optionally filtered by ``glob``); every file present or added later is
-    delivered once. A folder can only be read from the earliest offset.
+    delivered once. A folder has no latest offset of its own: for
+    ``starting_offsets="latest"`` it needs ``subscription``, a folder that keeps
+    the moment of subscribing (``since``, by default now) over restarts, and
+    delivers the messages sent from then on.
     """
     if servers:
         reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
@@ -101,9 +121,13 @@ def topic_source(spark: SparkSession, topic: str, *, servers: str | None = None,
         for k, v in (options or {}).items():
             reader = reader.option(k, v)
         return reader.load().select(*TOPIC_SCHEMA.fieldNames())
-    if starting_offsets != "earliest":
-        raise ValueError("a topic folder is delivered from the earliest offset only")
+    if starting_offsets != "earliest" and not (starting_offsets == "latest" and subscription):
+        raise ValueError("a topic folder starts at the earliest offset, or at the latest with a subscription folder")
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return _folder_reader(reader, path, glob).select(*TOPIC_SCHEMA.fieldNames())
+    messages = _folder_reader(reader, path, glob).select(*TOPIC_SCHEMA.fieldNames())
+    if starting_offsets == "latest":
+        start = subscribed_at(spark, subscription, F.current_timestamp() if since is None else since)
+        messages = messages.where(F.col("timestamp") >= F.timestamp_micros(F.lit(start)))
+    return messages

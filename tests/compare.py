@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = ["ticker_lines", "daily_responses", "intraday_responses", "bar_messages",
           "tick_messages", "landed_lines", "bar_store", "price_predictions",
-          "tick_dates"]
+          "tick_dates", "quote_requests"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
@@ -30,9 +30,8 @@ def _norm_value(v):
     if v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return v
+        # NaN is a value of its own, not NULL.
+        return "NaN" if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
@@ -50,15 +49,8 @@ def _norm_value(v):
     return v
 
 
-def _rows(df: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in df.itertuples(index=False, name=None):
-        out.append(tuple(_norm_value(x) for x in rec))
-    return out
-
-
 def _key(row):
-    return tuple((x is None, "" if x is None else (round(x, 6) if isinstance(x, float) else x))
+    return tuple((x is None, isinstance(x, str), "" if x is None else (round(x, 6) if isinstance(x, float) else x))
                  for x in row)
 
 
@@ -76,20 +68,16 @@ def _close(a, b) -> bool:
 
 def spark_rows(sdf) -> tuple[list[str], list[tuple]]:
     """Rows of a Spark result with timestamps as naive UTC, whatever the session zone."""
-    pdf = sdf.toPandas()
-    zone = sdf.sparkSession.conf.get("spark.sql.session.timeZone")
-    for field in sdf.schema.fields:
-        if field.dataType.simpleString() == "timestamp":
-            col = pd.to_datetime(pdf[field.name])
-            if col.dt.tz is None:
-                col = col.dt.tz_localize(zone)
-            pdf[field.name] = col.dt.tz_convert("UTC").dt.tz_localize(None).astype(object)
-    return list(pdf.columns), _rows(pdf)
+    return _table_rows(sdf.toArrow())
 
 
 def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
-    pdf = con.execute(sql).df()
-    return list(pdf.columns), _rows(pdf)
+    return _table_rows(con.execute(sql).to_arrow_table())
+
+
+def _table_rows(table) -> tuple[list[str], list[tuple]]:
+    columns = [[_norm_value(v) for v in column.to_pylist()] for column in table.columns]
+    return table.column_names, list(zip(*columns))
 
 
 def assert_same(sdf, con, sql: str) -> int:

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import os
+from collections import Counter
+
+from marketflow.plans import feeds
 from marketflow.sources.quotes import fetch_responses
+from marketflow.sources.tables import read_table
 
 
 def flaky_transport(request: dict):
     # Made-up service: AAA is rate limited twice, BBB always, CCC fails to connect.
     symbol = request["symbol"]
-    flaky_transport.calls.setdefault(symbol, 0)
-    flaky_transport.calls[symbol] += 1
     if symbol == "AAA":
-        return (429, "{}") if flaky_transport.calls[symbol] <= 2 else (200, '{"data":[]}')
+        return (429, "{}") if request["attempt"] <= 2 else (200, '{"data":[]}')
     if symbol == "BBB":
         return 429, '{"error":"rate limit"}'
     if symbol == "CCC":
@@ -19,9 +22,6 @@ def flaky_transport(request: dict):
     return 200, '{"data":[{"open":1}]}'
 
 
-flaky_transport.calls = {}
-
-
 def test_fetch_retries_and_records_attempts(spark):
     requests = spark.createDataFrame([("AAA", 0), ("BBB", 0), ("CCC", 0), ("DDD", 0)],
                                      "symbol STRING, page INT")
@@ -38,3 +38,18 @@ def test_daily_feed_tries_once(spark):
     requests = spark.createDataFrame([("BBB",)], "symbol STRING")
     row = fetch_responses(requests, flaky_transport, max_attempts=1, pause_seconds=0.0).first()
     assert (row["status"], row["attempts"]) == (429, 1)
+
+
+def test_recorded_answers_are_replayed_in_order(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    requests = {r.request_id: r for r in read_table(spark, tables, "quote_requests").collect()}
+    found = feeds.fetch_responses(spark, tables).collect()
+    assert Counter(r.request_id for r in found) == Counter(dict.fromkeys(requests, 1))
+    for row in found:
+        request = requests[row.request_id]
+        replies = [tuple(reply) for reply in request.replies or []] + [(None, None)]
+        limit = 5 if request.feed == "intraday" else 1
+        calls = next((i for i, (status, _) in enumerate(replies, 1) if status != 429), limit)
+        calls = min(calls, limit)
+        assert (row.attempts, row.status, row.body) == (calls, *replies[calls - 1])
+    assert {r.attempts for r in found if r.feed == "intraday"} == {1, 2, 3, 4, 5}
