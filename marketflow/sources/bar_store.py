@@ -43,11 +43,15 @@ def _day_rows(bars: DataFrame) -> DataFrame:
             .sortWithinPartitions("trade_day", "symbol", F.col("trading_date").desc()))
 
 
+# Lets a reader of one symbol skip the row groups without it.
+SYMBOL_FILTER = {"parquet.bloom.filter.enabled#symbol": "true", "parquet.bloom.filter.expected.ndv#symbol": "20000"}
+
+
 def _write_days(bars: DataFrame, path: str) -> None:
     """Write bars into their ``trade_day`` partitions, replacing only those days."""
     (_day_rows(bars).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("trade_day")
+     .options(**SYMBOL_FILTER).partitionBy("trade_day")
      .parquet(path))
 
 
@@ -62,7 +66,7 @@ def create_bar_table(spark: SparkSession, path: str, bars: DataFrame | None = No
         F.col("symbol").isNotNull() & F.col("trading_date").isNotNull())
     (_day_rows(seed).write.mode("errorifexists")
      .option("partitionOverwriteMode", "static")
-     .partitionBy("trade_day")
+     .options(**SYMBOL_FILTER).partitionBy("trade_day")
      .parquet(path))
 
 

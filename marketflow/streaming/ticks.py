@@ -40,10 +40,12 @@ def index_batch(batch: DataFrame, batch_id: int, output: str) -> None:
 
     The folder is ``<output>/query_id=<id>/batch_id=<n>``. The id belongs to
     the checkpoint, so a run with a new checkpoint, whose batches start at 0
-    again, leaves the documents of earlier ones alone.
+    again, leaves the documents of earlier ones alone. The rows are gathered by
+    their size before they are written, so a small batch of a topic with many
+    partitions leaves one file of each kind, not one per partition.
     """
     query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
-    (index_rows(batch).write.mode("overwrite").partitionBy("kind")
+    (index_rows(batch).hint("rebalance", F.col("kind")).write.mode("overwrite").partitionBy("kind")
      .text(f"{output}/query_id={query}/batch_id={batch_id}"))
 
 

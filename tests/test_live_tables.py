@@ -18,6 +18,7 @@ from marketflow.sources.landing import landing_lines
 from marketflow.sources.tables import bar_table_scan, read_table
 from marketflow.streaming import bars as BARS
 from marketflow.streaming import board as BOARD
+from marketflow.streaming import ticks as TICKS
 from test_streams import publish_segment, run, split_topic
 
 
@@ -148,3 +149,27 @@ def test_latest_message_bars_keep_their_place(spark, data_root):
     parsed = message_bars(read_table(spark, os.path.join(data_root, "odd"), "bar_messages"))
     kept = latest_message_bars(parsed, keep=["timestamp", "partition", "offset"])
     assert kept.join(parsed, ["symbol", "trading_date", "timestamp", "partition", "offset"], "left_anti").count() == 0
+
+
+def test_a_reader_of_one_symbol_skips_row_groups(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="symbols-"), "bars")
+    bars = spark.range(0, 40_000, numPartitions=1).select(
+        F.format_string("S%05d", F.col("id") * 2).alias("symbol"), F.lit(utc("2025-01-06")).alias("trading_date"),
+        *[F.rand(i).alias(c) for i, c in enumerate(BAR_COLUMNS[2:])])
+    S.upsert_bars(spark, bars, table)
+    # An odd number lies between the least and the greatest symbol, but is none of them.
+    for symbol, scanned in (("S00011", 0), ("S00012", 40_000)):
+        found = spark.read.parquet(table).where(F.col("symbol") == symbol)
+        assert found.count() == (scanned > 0)
+        found.collect()
+        plan = found._jdf.queryExecution().executedPlan()
+        leaves = plan.collectLeaves()
+        rows = leaves.apply(0).metrics().apply("numOutputRows").value()
+        assert (rows > 0) == (scanned > 0)
+
+
+def test_small_batches_leave_few_files(spark, data_root):
+    out = tempfile.mkdtemp(prefix="few-files-")
+    TICKS.index_batch(read_table(spark, os.path.join(data_root, "sf0.001"), "tick_messages").repartition(40), 0, out)
+    files = [f for _, _, names in os.walk(out) for f in names if f.startswith("part-")]
+    assert len(files) == 2
