@@ -142,7 +142,8 @@ def path_nodes(sets: DataFrame) -> DataFrame:
         deeper = F.expr(f"transform(nodes, n -> struct(n.tree, "
                         f"xxhash64(n.path, tokens[{depth * TREES} + n.tree]) AS path))")
         current = asked.join(sets, "doc_id").select("doc_id", "shared", *sketch, F.inline(deeper))
-    return reduce(DataFrame.unionByName, levels)
+    # One table, as every later reference to a union would plan all of its levels again.
+    return written(reduce(DataFrame.unionByName, levels), "path-tree")
 
 
 def _alike(condition: str, percent: int, sketch: list[str] = SKETCH) -> Column:
