@@ -30,6 +30,10 @@ MARGIN = 64
 BAND = 16
 # Alignment scores: equal word, changed word, word in only one of the texts.
 SAME, CHANGED, SKIPPED = 1, -2, -2
+# Chains aligned at once, and the words that they may have together. A longer
+# chain is aligned alone.
+ALIGNED_PAIRS = 256
+ALIGNED_WORDS = 1 << 19
 # Passages this close in a document count as one.
 JOIN_GAP = 5
 # Source ranges are widened to multiples of this, so that the many documents
@@ -142,126 +146,90 @@ def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["doc_id", "source_id", "first", "end", "source_first", "source_end"])
 
 
-def align_straight(x: np.ndarray, y: np.ndarray, shift: int) -> tuple[int, int, int] | None:
-    """As ``align``, for texts that differ by changed words only."""
-    low, high = max(0, -shift), min(len(x), len(y) - shift)
-    if high <= low:
-        return None
-    same = x[low:high] == y[low + shift:high + shift]
-    total = np.concatenate(([0], np.cumsum(np.where(same, SAME, CHANGED))))
-    lowest = np.minimum.accumulate(total)
-    end = int((total - lowest).argmax())
-    start = int(total[:end + 1].argmin())
-    return (low + start, low + end, int(same[start:end].sum())) if end > start else None
+def align(xs: list[np.ndarray], ys: list[np.ndarray], shifts: list[int]) -> np.ndarray:
+    """Best local alignment of each text in ``xs`` to its partner near one diagonal.
 
-
-def leaves_diagonal(x: np.ndarray, y: np.ndarray, shift: int, start: int, end: int) -> bool:
-    """Whether an alignment could go on past ``start`` or ``end`` on another diagonal.
-
-    A skipped or changed word costs two equal ones, so that takes three equal
-    words in a row beside the diagonal.
-    """
-    for low, high in ((0, min(len(x), start + 2)), (max(0, end - 2), len(x))):
-        if high - low < 3:
-            continue
-        near = np.zeros(high - low + 2 * BAND, dtype=x.dtype)
-        first = low + shift - BAND
-        part = y[max(0, first):max(0, first + len(near))]
-        near[max(0, -first):max(0, -first) + len(part)] = part
-        same = np.lib.stride_tricks.sliding_window_view(near, high - low) == x[low:high]
-        same[BAND] = False
-        if (same[:, :-2] & same[:, 1:-1] & same[:, 2:]).any():
-            return True
-    return False
-
-
-def align(x: np.ndarray, y: np.ndarray, shift: int) -> tuple[int, int, int] | None:
-    """Best local alignment of word hashes ``x`` to ``y`` near one diagonal.
-
-    Word ``i`` of ``x`` is compared with those of ``y`` up to ``BAND`` words
-    around ``i + shift``. Returns the aligned part of ``x`` (start and end)
-    and its equal words.
+    Word ``i`` of a text is compared with those of its partner up to ``BAND``
+    words around ``i + shift``, which allows for changed, missing and added
+    words. All pairs advance together, one word at a time. Returns a row for
+    each pair: start and end of the aligned part and its score, all 0 if no
+    word is equal.
     """
-    width = 2 * BAND + 1
-    steps = np.arange(width) * -SKIPPED
-    padded = np.zeros(len(x) + width + max(0, len(y)) + abs(shift) + BAND, dtype=x.dtype)
-    inside = np.zeros(len(padded), dtype=bool)
-    low = BAND - shift
-    source = np.arange(len(y)) + low
-    fits = (source >= 0) & (source < len(padded))
-    padded[source[fits]], inside[source[fits]] = y[fits], True
-    score = np.zeros(width, dtype=np.int64)
-    start, equal = np.zeros(width, dtype=np.int64), np.zeros(width, dtype=np.int64)
-    best = (0, 0, 0, 0)
-    for i in range(len(x)):
-        same = (padded[i:i + width] == x[i]) & inside[i:i + width]
-        begun = score > 0
-        diagonal = np.where(begun, score, 0) + np.where(same, SAME, CHANGED)
-        new_start = np.where(begun, start, i)
-        new_equal = np.where(begun, equal, 0) + same
-        # A word of x that y lacks: one place up in the band.
-        up = np.append(score[1:] + SKIPPED, -1)
-        take = up > diagonal
-        diagonal = np.where(take, up, diagonal)
-        new_start = np.where(take, np.append(start[1:], i), new_start)
-        new_equal = np.where(take, np.append(equal[1:], 0), new_equal)
-        # Words of y that x lacks: carried along the band at a cost each.
-        reach = diagonal + steps
-        top = np.maximum.accumulate(reach)
-        origin = np.maximum.accumulate(np.where(reach == top, np.arange(width), 0))
-        score = np.maximum(0, top - steps)
-        start, equal = new_start[origin], new_equal[origin]
-        k = int(score.argmax())
-        if score[k] > best[0]:
-            best = (int(score[k]), int(start[k]), i + 1, int(equal[k]))
-    return best[1:] if best[0] else None
-
-
-def align_chain(x: np.ndarray, y: np.ndarray, shift: int, straight: bool) -> tuple[int, int, int] | None:
-    """The part of ``x`` around a chain that ``y`` holds too.
-
-    A chain on one diagonal is aligned along it at once. A missing or added
-    word may still lie beyond the chain's seeds, so the alignment that can
-    cross it is made where it could be longer.
-    """
-    if not straight:
-        return align(x, y, shift)
-    found = align_straight(x, y, shift)
-    if found and leaves_diagonal(x, y, shift, *found[:2]):
-        found = max(found, align(x, y, shift) or found, key=lambda part: part[1] - part[0])
-    return found
+    count, width, longest = len(xs), 2 * BAND + 1, max(map(len, xs))
+    x = np.full((count, longest), -1, dtype=np.int64)
+    y = np.full((count, longest + width), -2, dtype=np.int64)
+    for k, (a, b, shift) in enumerate(zip(xs, ys, shifts, strict=True)):
+        x[k, :len(a)] = a
+        first = shift - BAND
+        part = b[max(0, first):max(0, first + longest + width)]
+        y[k, max(0, -first):max(0, -first) + len(part)] = part
+    x, y = np.ascontiguousarray(x.T), np.ascontiguousarray(y.T)
+    # One number holds a score and, below it, how early the alignment starts:
+    # a maximum finds the best score and the longest part that reaches it.
+    point, latest = 1 << 32, (1 << 32) - 1
+    carried = np.arange(width)[:, None] * (-SKIPPED * point)
+    value = np.zeros((width, count), dtype=np.int64)
+    best, ends = np.zeros(count, dtype=np.int64), np.zeros(count, dtype=np.int64)
+    for i in range(longest):
+        np.copyto(value, latest - i, where=value < point)
+        reached = value + np.where(y[i:i + width] == x[i], SAME * point, CHANGED * point)
+        # A word that only x has: one place up in the band.
+        np.maximum(reached[:-1], value[1:] + SKIPPED * point, out=reached[:-1])
+        # Words that only y has: carried along the band at a cost each.
+        value = np.maximum.accumulate(reached + carried, axis=0) - carried
+        peak = value.max(axis=0)
+        better = peak >> 32 > best >> 32
+        np.copyto(best, peak, where=better)
+        ends[better] = i + 1
+    return np.stack((np.where(ends > 0, latest - (best & latest), 0), ends, best >> 32), axis=1)
+
+
+def align_all(xs: list[np.ndarray], ys: list[np.ndarray], shifts: list[int]) -> np.ndarray:
+    """``align`` for any number of pairs, those of similar length together."""
+    out = np.zeros((len(xs), 3), dtype=np.int64)
+    lengths = np.array([len(x) for x in xs], dtype=np.int64)
+    order = np.argsort(-lengths, kind="stable")
+    while len(order):
+        together = order[:max(1, min(ALIGNED_PAIRS, ALIGNED_WORDS // (int(lengths[order[0]]) + 1)))]
+        out[together] = align(*([values[k] for k in together] for values in (xs, ys, shifts)))
+        order = order[len(together):]
+    return out
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word hashes of the asked ranges of each text."""
+    """Word hashes of the asked ranges of each text, 32 bits each."""
     for batch in batches:
         ids, ranges = batch.column(0).to_pylist(), batch.column(2).to_pylist()
         for first, _, data, offsets in blocks(batch.column(1)):
             hashes, _, _, at = words(data, offsets)
+            hashes = (hashes >> np.uint64(32)).astype(np.uint32)
             rows = [(ids[first + k], r["first"], r["end"], hashes[at[k]:at[k + 1]][r["first"]:r["end"]])
                     for k in range(len(offsets) - 1) for r in ranges[first + k]]
             cuts = np.concatenate(([0], np.cumsum([len(r[3]) for r in rows]))).astype(np.int64)
-            flat = np.concatenate([r[3] for r in rows]) if rows else np.zeros(0, np.uint64)
+            flat = np.concatenate([r[3] for r in rows]) if rows else np.zeros(0, np.uint32)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[0] for r in rows], type=pa.int64()), pa.array([r[1] for r in rows], type=pa.int32()),
-                 pa.array([r[2] for r in rows], type=pa.int32()), list_array(flat.view(np.int64), cuts, pa.int64())],
+                 pa.array([r[2] for r in rows], type=pa.int32()), list_array(flat.view(np.int32), cuts, pa.int32())],
                 names=["doc_id", "first", "end", "words"])
 
 
+def _rows(column: pa.Array) -> list[np.ndarray]:
+    """The word hashes of each row of a list column."""
+    at = column.offsets.to_numpy()
+    flat = column.values.to_numpy().view(np.uint32)
+    return [flat[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
+
+
 def _aligned(min_words: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = batch.column(5), batch.column(6)
-            out = []
-            for k, (doc, source, begin, straight, shift) in enumerate(zip(
-                    *(batch.column(c).to_pylist() for c in range(5)), strict=True)):
-                found = align_chain(x[k].values.to_numpy(), y[k].values.to_numpy(), shift, straight)
-                if found and found[1] - found[0] >= min_words:
-                    out.append((doc, source, begin + found[0], begin + found[1], found[2]))
-            columns = list(zip(*out, strict=True)) or [[]] * 5
-            kinds = [pa.int64()] * 2 + [pa.int32()] * 3
-            yield pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(columns, kinds, strict=True)],
-                                             names=["doc_id", "source_id", "first", "end", "equal_words"])
+            parts = align_all(_rows(batch.column(4)), _rows(batch.column(5)), batch.column(3).to_pylist())
+            kept = np.flatnonzero(parts[:, 1] - parts[:, 0] >= min_words)
+            begin = batch.column(2).to_numpy()[kept]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(kept)), batch.column(1).take(pa.array(kept)),
+                 *(pa.array(c.astype(np.int32)) for c in (begin + parts[kept, 0], begin + parts[kept, 1], parts[kept, 2]))],
+                names=["doc_id", "source_id", "first", "end", "score"])
     return run
 
 
@@ -278,8 +246,8 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_PASSAGE_WORDS) -> Data
     passage that were first seen in different documents count together.
 
     Returns one row per passage and source: ``doc_id``, ``source_id``,
-    ``first_word`` and ``end_word`` of the part found in the source,
-    ``equal_words``, and ``passage_words``, the length of the whole passage.
+    ``first_word`` and ``end_word`` of the part found in the source, its
+    ``score`` (equal words, less two for each changed, missing or added one) and ``passage_words``, the length of the whole passage.
     Words are compared after lower-casing A-Z. NULL and empty texts, and rows
     with a NULL ``doc_id``, have no passages. Every copy of an earlier
     document's passage is reported; repeats that only one document has, or
@@ -303,21 +271,20 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_PASSAGE_WORDS) -> Data
         chains.select(F.col("source_id").alias("doc_id"), F.col("y_first").alias("first"), F.col("y_end").alias("end")))
     asked = ranges.distinct().groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("ranges"))
     cuts = written(texts.join(asked, "doc_id").select("doc_id", "text", "ranges").mapInArrow(
-        _cut, "doc_id long, first int, end int, words array<long>"), "passage-words")
+        _cut, "doc_id long, first int, end int, words array<int>"), "passage-words")
     x = cuts.toDF("doc_id", "x_first", "x_end", "x")
     y = cuts.toDF("source_id", "y_first", "y_end", "y")
     shift = F.col("source_first") - F.col("y_first") - (F.col("first") - F.col("x_first"))
     parts = (chains.join(x, ["doc_id", "x_first", "x_end"]).join(y, ["source_id", "y_first", "y_end"])
-             .select("doc_id", "source_id", "x_first",
-                     F.expr("end - first = source_end - source_first").alias("straight"), shift.alias("shift"), "x", "y")
-             .mapInArrow(_aligned(MIN_PART_WORDS), "doc_id long, source_id long, first int, end int, equal_words int"))
+             .select("doc_id", "source_id", "x_first", shift.alias("shift"), "x", "y")
+             .mapInArrow(_aligned(MIN_PART_WORDS), "doc_id long, source_id long, first int, end int, score int"))
     return _joined_passages(parts.distinct(), min_words)
 
 
 def _joined_passages(parts: DataFrame, min_words: int) -> DataFrame:
     """Parts whose passage, joined with its neighbours in the document, is long enough."""
     listed = parts.groupBy("doc_id").agg(
-        F.array_sort(F.collect_list(F.struct("first", "end", "source_id", "equal_words"))).alias("parts"))
+        F.array_sort(F.collect_list(F.struct("first", "end", "source_id", "score"))).alias("parts"))
     merged = F.expr(f"""aggregate(parts, CAST(array() AS array<struct<first: int, end: int>>), (done, p) ->
         CASE WHEN size(done) > 0 AND p.first <= element_at(done, -1).end + {JOIN_GAP}
              THEN concat(slice(done, 1, size(done) - 1), array(struct(element_at(done, -1).first AS first,
@@ -327,7 +294,7 @@ def _joined_passages(parts: DataFrame, min_words: int) -> DataFrame:
             .select("doc_id", "passage", F.explode("parts").alias("part"))
             .where("part.first >= passage.first AND part.end <= passage.end")
             .select("doc_id", "part.source_id", F.col("part.first").alias("first_word"),
-                    F.col("part.end").alias("end_word"), "part.equal_words",
+                    F.col("part.end").alias("end_word"), "part.score",
                     (F.col("passage.end") - F.col("passage.first")).alias("passage_words")))
 
 
