@@ -28,9 +28,12 @@ PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]{0,40})-----((?:[A-Za-z0-9+/=\s]|\\+[nrt
 PEM_FILLING = re.compile(r"\s|\\+[nrt]|\\+(?=/)")
 ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}={0,2}")
 HEX_TEXT = re.compile(r"(?:[0-9A-Fa-f]{2}){16,}")
-# First bytes of an OpenSSH key file, and the key types that its fields name.
+# First bytes of an OpenSSH private key file.
 OPENSSH_MAGIC = b"openssh-key-v1\0"
-SSH_KEY_TYPES = (b"ssh-rsa", b"ssh-dss", b"ssh-ed25519", b"ecdsa-sha2-")
+# DER tags, the bit that marks elements made of others, and how deep those are
+# followed. Keys nest four levels.
+DER_INTEGER, DER_OCTETS, DER_SEQUENCE, DER_NESTED = 0x02, 0x04, 0x30, 0x20
+DER_DEPTH = 16
 
 
 def decoded(text: str) -> bytes | None:
@@ -57,35 +60,57 @@ def der_element(data: bytes, start: int = 0) -> tuple[int, int, int] | None:
     return (tag, body, body + length) if body + length <= len(data) else None
 
 
+def der_tags(data: bytes, start: int, end: int, depth: int = 0) -> list[int] | None:
+    """Tags of the elements that fill ``data[start:end]`` exactly, or None.
+
+    The elements inside them must fill them exactly too.
+    """
+    tags = []
+    while start < end:
+        part = der_element(data, start)
+        if not part or part[2] > end or depth > DER_DEPTH:
+            return None
+        tag, body, start = part
+        if tag & DER_NESTED and der_tags(data, body, start, depth + 1) is None:
+            return None
+        tags.append(tag)
+    return tags
+
+
 def is_der_key(data: bytes) -> bool:
-    """A DER sequence that spans the data and whose parts fill it exactly.
+    """A DER sequence that spans the data and lists the parts of a private key.
 
-    Keys begin with a version number (private) or an algorithm (public).
+    Public keys and certificates are sequences too, but end in a bit string
+    or hold two numbers only.
     """
     outer = der_element(data)
-    if not outer or outer[0] != 0x30 or outer[2] != len(data):
+    if not outer or outer[0] != DER_SEQUENCE or outer[2] != len(data):
         return False
-    tags, at = [], outer[1]
-    while at < outer[2]:
-        part = der_element(data, at)
-        if not part:
-            return False
-        tags.append(part[0])
-        at = part[2]
-    return len(tags) >= 2 and tags[0] in (0x02, 0x30) and tags[1] in (0x02, 0x03, 0x04, 0x30)
+    tags = der_tags(data, outer[1], outer[2]) or []
+    numbers = len(tags) >= 6 and set(tags[:6]) == {DER_INTEGER}
+    return numbers or tags[:2] in ([DER_INTEGER, DER_OCTETS], [DER_SEQUENCE, DER_OCTETS]) or (
+        tags[:3] == [DER_INTEGER, DER_SEQUENCE, DER_OCTETS])
 
 
 def is_ssh_key(data: bytes) -> bool:
-    """An OpenSSH key file, or length-prefixed fields led by a key type."""
-    if data.startswith(OPENSSH_MAGIC):
-        return True
-    length = int.from_bytes(data[:4], "big")
-    if not data[4:4 + length].startswith(SSH_KEY_TYPES) or len(data) < 4 + length:
+    """An OpenSSH private key file, whose length-prefixed fields add up.
+
+    Three fields name the encryption; then come the number of keys, a public
+    part for each, and one private part.
+    """
+    if not data.startswith(OPENSSH_MAGIC):
         return False
-    at = 0
-    while at + 4 <= len(data):
-        at += 4 + int.from_bytes(data[at:at + 4], "big")
-    return at == len(data)
+
+    def number(at: int) -> int:
+        return int.from_bytes(data[at:at + 4], "big")
+
+    at = len(OPENSSH_MAGIC)
+    for _ in range(3):
+        at += 4 + number(at)
+    fields, at = number(at) + 1, at + 4
+    while fields > 1 and at + 4 <= len(data):
+        at, fields = at + 4 + number(at), fields - 1
+    return fields == 1 and at + 4 < len(data) and at + 4 + number(at) == len(data)
 
 
 def is_signed_token(text: str) -> bool:
@@ -145,8 +170,9 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     Base kinds are credential assignments (``assign``), cloud access key ids
     (``access``) and long hex strings (``hex``), reported as matched. Runs of
     base64 or hex are reported only if their bytes have the structure of a
-    secret: nested DER lengths or SSH fields that add up (``key``, ``pem`` for
-    an armoured block), or a signed token's header (``jwt``).
+    secret: the nested DER lengths or SSH fields of a private key (``key``,
+    ``pem`` for an armoured block), or a signed token's header (``jwt``).
+    Public keys and certificates are no secrets.
 
     Returns one row per input row: ``doc_id``, ``n_assign``, ``n_access``,
     ``n_hex``, ``base_sha256`` (of the base spans as text) and ``spans``, all
