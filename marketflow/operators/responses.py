@@ -142,18 +142,20 @@ def flatten_intraday_responses(responses: DataFrame) -> DataFrame:
     Keys match exactly: ``p`` is price, ``v`` volume, ``t`` time. Values
     are read with their JSON types, so a string price, a fractional volume
     or a numeric ``hl`` is NULL without affecting the other fields;
-    ``hl_raw`` keeps the JSON text of ``hl``.
+    ``hl_raw`` keeps the JSON text of ``hl``, strings with their quotes.
+    Numbers there are written plainly: ``1E2`` becomes ``100.0``.
     """
     el = _elements(responses).select(
         "request_id", "symbol", "pos",
         F.from_json(F.col("element"), "map<string,variant>").alias("_e"),
-        F.from_json(F.col("element"), "struct<hl:string>")["hl"].alias("hl_raw"))
+        F.from_json(F.col("element"), "struct<hl:string>")["hl"].alias("_hl"))
     e = F.col("_e")
+    hl_raw = F.when(F.schema_of_variant(e["hl"]) == "STRING", F.to_json(e["hl"])).otherwise(F.col("_hl"))
     return el.select(
         "request_id", "symbol", F.col("pos").cast("int").alias("pos"),
         _json_number(e["p"]).alias("price"), _json_whole(e["v"]).alias("volume"),
         *[_json_number(e[k]).alias(k) for k in ["cp", "rcp", "ba", "sa"]],
-        _json_boolean(e["hl"]).alias("hl"), "hl_raw", _json_number(e["pcp"]).alias("pcp"),
+        _json_boolean(e["hl"]).alias("hl"), hl_raw.alias("hl_raw"), _json_number(e["pcp"]).alias("pcp"),
         _json_text(e["t"]).alias("time"))
 
 

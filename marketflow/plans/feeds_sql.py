@@ -81,7 +81,7 @@ SELECT request_id, symbol, pos, {_typed('p', NUMERIC_TYPES, 'DOUBLE')} AS price,
   {_typed('cp', NUMERIC_TYPES, 'DOUBLE')} AS cp, {_typed('rcp', NUMERIC_TYPES, 'DOUBLE')} AS rcp,
   {_typed('ba', NUMERIC_TYPES, 'DOUBLE')} AS ba, {_typed('sa', NUMERIC_TYPES, 'DOUBLE')} AS sa,
   {_typed('hl', "('BOOLEAN')", 'BOOLEAN')} AS hl,
-  {_key('hl')} AS hl_raw, {_typed('pcp', NUMERIC_TYPES, 'DOUBLE')} AS pcp, {_key('t')} AS time
+  CASE WHEN {_key('hl')} IS NOT NULL THEN CAST(json_extract(e, '$."hl"') AS VARCHAR) END AS hl_raw, {_typed('pcp', NUMERIC_TYPES, 'DOUBLE')} AS pcp, {_key('t')} AS time
 FROM el"""
 
 RESPONSE_OUTCOME_SUMMARY_SQL = f"""WITH r AS (

@@ -149,3 +149,11 @@ def test_feed_messages_parse_back_to_element_values(spark, data_root):
         e = first[r["request_id"]]
         for f in ["symbol", "open", "high", "low", "close", "volume", "trading_date"]:
             assert _close(r[f], e[f]), (f, r[f], e[f])
+
+
+def test_hl_raw_is_json_text(spark):
+    # Made-up answers: values of hl that the feed seldom sends.
+    body = r'{"data": [{"hl": "x,\"y"}, {"hl": "12"}, {"hl": [1, "a"]}, {"hl": true}, {"hl": 7}, {"hl": null}, {"p": 1}]}'
+    rows = spark.createDataFrame([(1, "AAA", 200, body)], "request_id long, symbol string, status int, body string")
+    got = [r.hl_raw for r in RESP.flatten_intraday_responses(rows).orderBy("pos").collect()]
+    assert got == [r'"x,\"y"', '"12"', '[1,"a"]', "true", "7", None, None]
