@@ -131,3 +131,10 @@ def byte_grams(data: np.ndarray, n: int) -> np.ndarray:
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[data] * _powers(BASE, len(data)), out=sums[1:])
     return mix((sums[n:n + count] - sums[:count]) * _powers(BASE_INVERSE, count))
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the bytes from each start to its end, case kept."""
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * _powers(BASE, len(data)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _powers(BASE_INVERSE, len(data) + 1)[starts])
