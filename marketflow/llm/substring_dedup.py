@@ -21,6 +21,8 @@ ANCHOR = 32
 # Different pieces of text around one anchor that are sorted together. Those of
 # a more common anchor are sorted in parts first, then what differs in each part.
 SORTED_PIECES = 4096
+# An anchor is hot above one in HOT_SHARE of the runs under repeated anchors.
+HOT_SHARE, SALTS = 2000, 64
 # Bytes that the quicksort looks at, and at a time, before a blind trie sorts
 # what is still equal.
 SHALLOW, STEP = 24, 8
@@ -214,6 +216,24 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
+def _under_common_anchors(runs: DataFrame, common: DataFrame) -> DataFrame:
+    """The runs whose anchor is among the ``common`` ones.
+
+    An anchor with more than one in ``HOT_SHARE`` of all runs is joined in
+    ``SALTS`` parts. There are fewer than ``HOT_SHARE`` of them, however many
+    runs there are, so every task can know them.
+    """
+    total = common.agg(F.sum("count")).first()[0] or 0
+    hot = F.col("count") * HOT_SHARE > total
+    known = F.broadcast(common.where(hot).select(F.col("anchor").alias("hot_anchor")))
+    salt = F.pmod(F.hash("doc_id", "start"), F.lit(SALTS))
+    salted = runs.join(known, F.col("anchor") == F.col("hot_anchor"), "left").withColumn(
+        "salt", F.when(F.col("hot_anchor").isNull(), 0).otherwise(salt))
+    parts = common.select("anchor", F.explode(
+        F.when(hot, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))).alias("salt"))
+    return salted.join(parts, ["anchor", "salt"]).drop("salt", "hot_anchor")
+
+
 def without_repeated_substrings(docs: DataFrame, sorted_pieces: int = SORTED_PIECES) -> DataFrame:
     """Each text less the bytes of 100-byte strings that also start earlier.
 
@@ -235,8 +255,8 @@ def without_repeated_substrings(docs: DataFrame, sorted_pieces: int = SORTED_PIE
     texts = docs.selectExpr("CAST(doc_id AS long) AS doc_id", "coalesce(CAST(text AS string), '') AS text")
     runs = texts.where("doc_id IS NOT NULL").mapInArrow(
         _runs, "anchor long, piece long, doc_id long, start int, last int, place int")
-    common = runs.groupBy("anchor").count().where("count > 1").select("anchor")
-    runs = written(runs.join(common, "anchor"), "repeated-anchors")
+    common = written(runs.groupBy("anchor").count().where("count > 1"), "common-anchors")
+    runs = written(_under_common_anchors(runs, common), "repeated-anchors")
     firsts = written(runs.groupBy("anchor", "piece").agg(
         F.min(F.struct("doc_id", "start", "last", "place")).alias("first"), F.count(F.lit(1)).alias("times")),
         "first-pieces")
