@@ -36,7 +36,7 @@ def tick_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bar_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bar topic as a stream, from the earliest message."""
-    return TOP.topic_source(spark, "stockData", path=tables_dir, glob="bar_messages.parquet")
+    return TOP.topic_source(spark, "stockData", path=table_path(tables_dir, "bar_messages"))
 
 
 def _run_to_end(query) -> None:

@@ -108,7 +108,7 @@ def topic_source(spark: SparkSession, topic: str, *, servers: str | None = None,
                  options: dict[str, str] | None = None) -> DataFrame:
     """Subscribe to ``topic`` as a streaming DataFrame with the Kafka source's columns.
 
-    Offline, ``path`` is a folder of Parquet files with those columns
+    Offline, ``path`` is a Parquet file with those columns or a folder of them
     (optionally filtered by ``glob``); every file present or added later is
     delivered once. A folder has no latest offset of its own: for
     ``starting_offsets="latest"`` it needs ``subscription``, a folder that keeps
