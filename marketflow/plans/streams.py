@@ -154,7 +154,7 @@ def live_quote_board(spark: SparkSession, tables_dir: str, since: Column | None
     if since is None:
         latest = read_table(spark, tables_dir, "tick_messages").agg(F.max(F.unix_micros("timestamp"))).first()[0]
         since = F.timestamp_micros(F.lit(latest).cast("long")) - F.expr("INTERVAL 24 HOURS")
-    ticks = TOP.topic_source(spark, "realtimeStockData", path=tables_dir, glob="tick_messages.parquet",
+    ticks = TOP.topic_source(spark, "realtimeStockData", path=table_path(tables_dir, "tick_messages"),
                              starting_offsets="latest", subscription=f"{run}/subscription", since=since)
     _run_to_end(BOARD.stream_quote_board(ticks, f"{run}/board", f"{run}/checkpoint", available_now=True))
     return BOARD.read_quote_board(spark, f"{run}/board")
