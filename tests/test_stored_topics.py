@@ -59,3 +59,7 @@ def test_live_quote_board_reads_every_file(spark, tables):
     assert values(streams.live_quote_board(spark, tables).collect()) == values([
         ("AAA", 11.5, 1.5, 11.0, 12.0, "09:16:00", utc("2025-02-04", 10), 2, 300, 11.5, 10.5),
         ("BBB", 20.0, 0.0, 19.0, 21.0, "09:15:30", utc("2025-02-04", 11), 1, 300, 20.0, 20.0)])
+
+
+def test_stream_bar_table_reads_every_file(spark, tables):
+    assert values(streams.stream_bar_table(spark, tables).collect()) == bar_table()
