@@ -30,8 +30,7 @@ from . import feeds as FEEDS
 
 def tick_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tick topic as a stream, from the earliest message."""
-    return TOP.topic_source(spark, "realtimeStockData", path=tables_dir,
-                            glob="tick_messages.parquet")
+    return TOP.topic_source(spark, "realtimeStockData", path=table_path(tables_dir, "tick_messages"))
 
 
 def bar_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

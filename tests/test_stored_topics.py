@@ -63,3 +63,10 @@ def test_live_quote_board_reads_every_file(spark, tables):
 
 def test_stream_bar_table_reads_every_file(spark, tables):
     assert values(streams.stream_bar_table(spark, tables).collect()) == bar_table()
+
+
+def test_stream_index_ticks_reads_every_file(spark, tables):
+    assert values(streams.stream_index_ticks(spark, tables).collect()) == [
+        (0, 0, "AAA", 10.5, 100, 0.5, 0.25, 10.0, 11.0, True, 10.0, "09:15:00"),
+        (0, 1, "AAA", 11.5, 200, 1.5, 0.75, 11.0, 12.0, False, 10.0, "09:16:00"),
+        (0, 2, "BBB", 20.0, 300, 0.0, 0.0, 19.0, 21.0, True, 20.0, "09:15:30")]
