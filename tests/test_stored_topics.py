@@ -70,3 +70,8 @@ def test_stream_index_ticks_reads_every_file(spark, tables):
         (0, 0, "AAA", 10.5, 100, 0.5, 0.25, 10.0, 11.0, True, 10.0, "09:15:00"),
         (0, 1, "AAA", 11.5, 200, 1.5, 0.75, 11.0, 12.0, False, 10.0, "09:16:00"),
         (0, 2, "BBB", 20.0, 300, 0.0, 0.0, 19.0, 21.0, True, 20.0, "09:15:30")]
+
+
+def test_stream_land_bars_reads_every_file(spark, tables):
+    found = values(streams.stream_land_bars(spark, tables).collect())
+    assert found == sorted((dt.date(2025, 2, 4), line) for line in BAR_LINES)
