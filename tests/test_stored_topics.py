@@ -75,3 +75,8 @@ def test_stream_index_ticks_reads_every_file(spark, tables):
 def test_stream_land_bars_reads_every_file(spark, tables):
     found = values(streams.stream_land_bars(spark, tables).collect())
     assert found == sorted((dt.date(2025, 2, 4), line) for line in BAR_LINES)
+
+
+def test_stream_tail_parsed_reads_every_file(spark, tables):
+    found = values(streams.stream_tail_parsed(spark, tables).collect())
+    assert found == [(0, i, *line.split(",")) for i, line in enumerate(TICK_LINES)]
