@@ -80,3 +80,8 @@ def test_stream_land_bars_reads_every_file(spark, tables):
 def test_stream_tail_parsed_reads_every_file(spark, tables):
     found = values(streams.stream_tail_parsed(spark, tables).collect())
     assert found == [(0, i, *line.split(",")) for i, line in enumerate(TICK_LINES)]
+
+
+def test_stream_tail_ticks_reads_every_file(spark, tables):
+    assert values(streams.stream_tail_ticks(spark, tables).collect()) == [
+        (0, i, line) for i, line in enumerate(TICK_LINES)]
