@@ -85,3 +85,8 @@ def test_stream_tail_parsed_reads_every_file(spark, tables):
 def test_stream_tail_ticks_reads_every_file(spark, tables):
     assert values(streams.stream_tail_ticks(spark, tables).collect()) == [
         (0, i, line) for i, line in enumerate(TICK_LINES)]
+
+
+def test_topic_source_reads_every_file(spark, tables):
+    found = streams.topic_source(spark, tables).orderBy("offset").collect()
+    assert values(found) == values(messages(TICK_LINES))
